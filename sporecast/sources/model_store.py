@@ -254,3 +254,33 @@ def read_model_folder(spark: SparkSession, folder: str, validate: bool = True) -
     return _assemble(
         Vocabulary.from_rows(vocab_rows), node_rows, params_rows[0].asDict(), None, validate
     )
+
+
+def save_stored_tables(
+    spark: SparkSession,
+    model: TreeModel,
+    model_id: int,
+    name: str,
+    folder: str,
+    positive_class: str = "e",
+    label_column: str = "class",
+) -> None:
+    """Write the model as ``vocab_entries``, ``tree_nodes`` and ``model_params`` under ``folder``.
+
+    The tables use the stored-model layout (each row carries ``model_id``), so
+    they can be appended to or read alongside the shared model tables.
+    """
+    folder = folder.rstrip("/")
+    mid = F.lit(model_id).cast("long").alias("model_id")
+    vocab = model.vocabulary.to_df(spark).select(mid, *VOCABULARY_SCHEMA.names)
+    nodes = model.nodes_df(spark).select(mid, *NODE_SCHEMA.names)
+    params = model.params_df(spark).select(
+        mid,
+        F.lit(name).alias("name"),
+        *[n for n, _ in PARAM_FIELDS],
+        F.lit(positive_class).alias("positive_class"),
+        F.lit(label_column).alias("label_column"),
+        F.localtimestamp().alias("created_at"),
+    )
+    for df, table_name in ((vocab, "vocab_entries"), (nodes, "tree_nodes"), (params, "model_params")):
+        df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{table_name}.parquet")
