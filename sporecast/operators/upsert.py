@@ -48,11 +48,17 @@ def upsert_latest(
     spark: SparkSession,
     rows: DataFrame,
     target: str,
-    key: str,
+    key: str | list[str],
     order_col: str,
     run_id: str,
 ) -> bool:
-    """Merge ``rows`` into the keyed table at ``target``; return False if ``run_id`` was applied."""
+    """Merge ``rows`` into the keyed table at ``target``; return False if ``run_id`` was applied.
+
+    The new version becomes current before the run id is recorded: a crash
+    between the two leaves a run that is merged again on replay, which gives
+    the same table because the newest ordering value wins either way.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
     runs = applied_runs(spark, target)
     if run_id in runs:
         return False
@@ -64,10 +70,10 @@ def upsert_latest(
     else:
         both = incoming
     # Newest ordering value wins; on a tie the existing row stays.
-    w = Window.partitionBy(key).orderBy(F.col(order_col).desc_nulls_last(), F.col("_incoming").asc())
+    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc_nulls_last(), F.col("_incoming").asc())
     merged = both.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "_incoming")
     nxt = (max(_versions(spark, target)) if _versions(spark, target) else 0) + 1
-    merged.repartition(key).write.mode("overwrite").parquet(f"{target}/v={nxt:08d}")
-    write_marker(spark, f"{target}/_runs", "\n".join(sorted(runs | {run_id})))
+    merged.repartition(*keys).write.mode("overwrite").parquet(f"{target}/v={nxt:08d}")
     write_marker(spark, f"{target}/_current", str(nxt))
+    write_marker(spark, f"{target}/_runs", "\n".join(sorted(runs | {run_id})))
     return True
