@@ -6,18 +6,12 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_dir() -> str:
-    folder = os.environ.get("TEST_DATA_DIR")
-    if not folder:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
-    return folder.rstrip("/")
+from paths import data_dir
 
 
 @pytest.fixture(scope="session")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from paths import data_dir
 from frames import assert_same_rows, duck_rows
 from sporecast.plans import quality_jobs
 
