@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sporecast.session import checkpoint_root
+from sporecast.session import work_path
 
 # Coarse buckets of the probability used to split the exact prefix sum.
 PREFIX_BUCKETS = 4096
@@ -81,10 +81,13 @@ def exact_auc(scored: DataFrame, group: str = "model_id") -> DataFrame:
             F.sum((F.lit(1) - F.col("label").cast("long"))).alias("neg"),
         )
     )
-    # The counts feed both sides of the prefix-sum join; checkpointing them
-    # (one row per group and distinct margin) scores the input only once.
-    checkpoint_root(scored.sparkSession)
-    counts = counts.checkpoint()
+    # The counts feed both sides of the prefix-sum join; writing them (one
+    # row per group and distinct margin) under the checkpoint folder scores
+    # the input only once and cuts the lineage.
+    spark = scored.sparkSession
+    path = work_path(spark, "auc-counts")
+    counts.write.mode("overwrite").parquet(path)
+    counts = spark.read.parquet(path)
     bucket = F.floor(_prob(F.col("_m")) * PREFIX_BUCKETS)
     ranked = _running_below(counts, group, "_m", "neg", bucket)
     wins = F.col("pos").cast("double") * (F.col("neg_below") + F.lit(0.5) * F.col("neg"))

@@ -178,7 +178,8 @@ class TreeModel:
 
 
 def _bounded_collect(df: DataFrame, limit: int, what: str) -> list:
-    rows = df.limit(limit + 1).collect()
+    """At most ``limit`` rows as dicts, moved to the driver as Arrow batches."""
+    rows = df.limit(limit + 1).toArrow().to_pylist()
     if len(rows) > limit:
         raise ModelError(f"{what} has more than {limit} rows; too large to load as one model")
     return rows
