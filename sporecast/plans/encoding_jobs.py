@@ -307,3 +307,29 @@ def onehot_sql(spark: SparkSession, folder: str, model_id: int = 2) -> DataFrame
         "onehot(odor, model_keys('odor')) AS odor "
         "FROM observations"
     )
+
+
+# Reference statement (DuckDB dialect) for ``category_frequency``.
+CATEGORY_FREQUENCY_SQL = """
+WITH current AS (
+  SELECT * FROM specimens
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY specimen_id ORDER BY recorded_at DESC) = 1
+),
+feats AS (
+  SELECT cap_shape, cap_surface, cap_color, bruises, odor, gill_attachment, gill_spacing,
+         gill_size, gill_color, stalk_shape, stalk_root, stalk_surface_above_ring,
+         stalk_surface_below_ring, stalk_color_above_ring, stalk_color_below_ring, veil_type,
+         veil_color, ring_number, ring_type, population, habitat
+  FROM current
+),
+cells AS (
+  SELECT * FROM feats UNPIVOT INCLUDE NULLS (value FOR column_name IN (
+    cap_shape, cap_surface, cap_color, bruises, odor, gill_attachment, gill_spacing,
+    gill_size, gill_color, stalk_shape, stalk_root, stalk_surface_above_ring,
+    stalk_surface_below_ring, stalk_color_above_ring, stalk_color_below_ring, veil_type,
+    veil_color, ring_number, ring_type, population, habitat))
+)
+SELECT column_name, value, COUNT(*) AS rows,
+       COUNT(*) / (SELECT COUNT(*) FROM current) AS share
+FROM cells GROUP BY column_name, value
+"""

@@ -6,7 +6,7 @@ import pytest
 
 from paths import data_dir
 from frames import assert_same_rows, duck_rows
-from sporecast.plans import quality_jobs
+from sporecast.plans import encoding_jobs, quality_jobs
 
 TABLES = ("specimens", "observations")
 
@@ -23,6 +23,7 @@ CASES = [
         lambda spark, folder: quality_jobs.column_cardinality_guard(spark, folder, fail=False),
         quality_jobs.COLUMN_CARDINALITY_SQL,
     ),
+    ("category_frequency", encoding_jobs.category_frequency, encoding_jobs.CATEGORY_FREQUENCY_SQL),
 ]
 
 
