@@ -12,7 +12,8 @@ suffix automaton that other documents' passages stream through: matching
 statistics tell which of their windows occur in a reference of an earlier
 document. The references grow with the corpus, so an automaton is sent only to
 the passages whose anchors point to it; a shard with many such passages is
-copied to several tasks.
+copied to several tasks. Aggregates are written before they are joined back, so
+that Spark can split the join of a very common anchor.
 
 A window may have its first occurrence in a document that is not the first with
 its anchor. The windows that no automaton settles are therefore compared by
@@ -213,7 +214,8 @@ def repeated_windows(spark: SparkSession, documents: DataFrame, window: int = WI
     ).write.parquet(f"{path}/anchors")
     anchors = spark.read.parquet(f"{path}/anchors")
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    anchors.join(shared.where("first_id < last_id").drop("last_id"), "anchor").drop("anchor").write.parquet(f"{path}/runs")
+    shared.where("first_id < last_id").drop("last_id").write.parquet(f"{path}/shared")
+    anchors.join(spark.read.parquet(f"{path}/shared"), "anchor").drop("anchor").write.parquet(f"{path}/runs")
     runs = spark.read.parquet(f"{path}/runs")
 
     size = F.col("to_window") - F.col("from_window") + 1
@@ -244,7 +246,8 @@ def repeated_windows(spark: SparkSession, documents: DataFrame, window: int = WI
     matches = spark.read.parquet(f"{path}/matches")
     unsettled = matches.where("not matched").select("doc_id", "from_window", "to_window", "hash_a", "hash_b")
     firsts = unsettled.groupBy("hash_a", "hash_b").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    later = unsettled.join(firsts.where("first_id < last_id"), ["hash_a", "hash_b"]).where("doc_id > first_id")
+    firsts.where("first_id < last_id").drop("last_id").write.parquet(f"{path}/firsts")
+    later = unsettled.join(spark.read.parquet(f"{path}/firsts"), ["hash_a", "hash_b"]).where("doc_id > first_id")
     found = ["doc_id", "from_window", "to_window"]
     return matches.where("matched").select(found).union(later.select(found))
 
