@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sporecast.session import work_path
 from sporecast.sources.tables import read_table
 
 WORD = "[^\\x20\\x09-\\x0D]+"
@@ -61,9 +62,16 @@ def copies(rate: Column, key: Column, seed: int = SEED) -> Column:
 
 
 def plan_mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: float = MAX_REPEATS) -> DataFrame:
-    """Add to rows of (doc_id, source, size) the source's size and target and the document's copies."""
+    """Add to rows of (doc_id, source, size) the source's size and target and the document's copies.
+
+    The targets are written first: Spark then knows their size, and sends a small
+    table to the documents instead of moving documents by source.
+    """
+    spark = documents.sparkSession
+    path = work_path(spark, "source-targets")
     sources = documents.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(cyclic_weights(sources, weights), max_repeats).withColumnRenamed("source", "_source")
+    source_targets(cyclic_weights(sources, weights), max_repeats).withColumnRenamed("source", "_source").write.parquet(path)
+    targets = spark.read.parquet(path)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
     return (
         documents.join(targets, F.col("source").eqNullSafe(F.col("_source")))

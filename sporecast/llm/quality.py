@@ -97,8 +97,8 @@ def judge(spark: SparkSession, documents: DataFrame) -> DataFrame:
             "dup_line_share": F.col("n_dup_lines") / F.greatest("n_words", F.lit(1)),
         }
     )
-    measured.write.parquet(path)
-    measured = spark.read.parquet(path)
+    measured.write.parquet(f"{path}/measured")
+    measured = spark.read.parquet(f"{path}/measured")
 
     usual = measured.where(~F.col("base_failed"))
     by_source = usual.groupBy("lang", "source").agg(
@@ -112,7 +112,8 @@ def judge(spark: SparkSession, documents: DataFrame) -> DataFrame:
         low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5, 0.9))
         limits.append((high + F.greatest(REACH * (high - middle), F.lit(margin))).alias(f"{name}_most"))
         limits.append((low - F.greatest(REACH * (middle - low), F.lit(margin))).alias(f"{name}_least"))
-    thresholds = sketches.select(limits)
+    sketches.select(limits).write.parquet(f"{path}/thresholds")
+    thresholds = spark.read.parquet(f"{path}/thresholds")
 
     outside = F.lit(False)
     for name in MARGINS:
