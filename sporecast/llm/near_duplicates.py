@@ -27,6 +27,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,7 +156,7 @@ def _compare(percent: int):
         order = np.argsort(ids, kind="stable")
         table = table.take(pa.array(order))
         sets = table["shingles"].combine_chunks()
-        counts = pa.compute.list_value_length(sets).to_numpy()
+        counts = pc.list_value_length(sets).to_numpy()
         group = linked_groups(sets.flatten().to_numpy(), counts, percent)
         joined = np.flatnonzero(group != np.arange(len(group)))
         return pa.table({"a": ids[order][group[joined]], "b": ids[order][joined]})

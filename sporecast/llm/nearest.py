@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -65,7 +66,7 @@ class SortedLists:
 
 def _matrix(table: pa.Table, width: int) -> np.ndarray:
     vectors = table["vector"].combine_chunks()
-    counts = pa.compute.list_value_length(vectors).to_numpy()
+    counts = pc.list_value_length(vectors).to_numpy()
     out = np.zeros((len(counts), width), np.int64)
     inside = np.arange(width) < counts[:, None]
     out[inside] = vectors.flatten().to_numpy()
@@ -76,7 +77,7 @@ def _search(k: int):
     def run(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         if not len(vectors) or not len(queries):
             return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.int64())})
-        width = max(pa.compute.max(pa.compute.list_value_length(t["vector"])).as_py() for t in (vectors, queries))
+        width = max(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (vectors, queries))
         lists = SortedLists(vectors["vec_id"].to_numpy(), _matrix(vectors, width))
         ids = queries["vec_id"].to_numpy()
         found = [lists.top(query, k, own) for own, query in zip(ids, _matrix(queries, width))]

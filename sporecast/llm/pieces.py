@@ -22,6 +22,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -252,7 +253,7 @@ def string_array(data: np.ndarray, sizes: np.ndarray, null: pa.Array | None = No
     """A text array over UTF-8 bytes."""
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
     text = pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data)))
-    return (pa.compute.if_else(null, pa.scalar(None, pa.large_string()), text) if null is not None else text).cast(pa.string())
+    return (pc.if_else(null, pa.scalar(None, pa.large_string()), text) if null is not None else text).cast(pa.string())
 
 
 _coders: dict[tuple, PieceCoder] = {}
@@ -292,7 +293,7 @@ def encode_texts(
         tokens = lists(ids, counts)
         if text.null_count:
             tokens = pa.ListArray.from_arrays(tokens.offsets, tokens.values, mask=null)
-        return {"token_ids": tokens, "round_trip": pa.compute.equal(string_array(data, sizes), text.cast(pa.string()))}
+        return {"token_ids": tokens, "round_trip": pc.equal(string_array(data, sizes), text.cast(pa.string()))}
 
     added = T.StructType(
         [T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("round_trip", T.BooleanType())]
@@ -309,7 +310,7 @@ def decode_texts(spark: SparkSession, encoded: DataFrame, model: bytes) -> DataF
         coder = worker_coder(shared.value, 0.0, 0, 1)
         for batch in batches:
             tokens = batch.column(0)
-            counts = pa.compute.list_value_length(tokens).fill_null(0).to_numpy(zero_copy_only=False)
+            counts = pc.list_value_length(tokens).fill_null(0).to_numpy(zero_copy_only=False)
             data, sizes = coder.decode(tokens.flatten().to_numpy(zero_copy_only=False), counts)
             text = string_array(data, sizes, tokens.is_null())
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], text], names=[*batch.schema.names[1:], "text"])

@@ -29,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,7 +101,7 @@ def _passages(window: int):
             for words in word_slices(batch.column(1)):
                 part = batch.slice(words.first_row, words.n_rows)
                 runs = part.column(2)
-                counts = pa.compute.list_value_length(runs).to_numpy()
+                counts = pc.list_value_length(runs).to_numpy()
                 row = np.repeat(np.arange(words.n_rows), counts)
                 start, end, shard, own = (c.to_numpy(zero_copy_only=False) for c in runs.flatten().flatten())
                 order = np.lexsort((start, row))
@@ -177,7 +178,7 @@ def _cut(window: int, text_at: int, schema: T.StructType):
             for words in word_slices(batch.column(text_at)):
                 part = batch.slice(words.first_row, words.n_rows)
                 windows = part.column(part.num_columns - 1)
-                row = np.repeat(np.arange(words.n_rows), pa.compute.list_value_length(windows).fill_null(0).to_numpy())
+                row = np.repeat(np.arange(words.n_rows), pc.list_value_length(windows).fill_null(0).to_numpy())
                 start, end = (c.to_numpy(zero_copy_only=False).astype(np.int64) for c in windows.flatten().flatten())
                 change = np.zeros(len(words.hashes) + 1, np.int64)
                 np.add.at(change, words.word_from[row] + start, 1)
@@ -195,7 +196,7 @@ def _cut(window: int, text_at: int, schema: T.StructType):
                 kept = pa.LargeStringArray.from_buffers(
                     words.n_rows, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(words.data[~gone]))
                 )
-                kept = pa.compute.if_else(part.column(text_at).is_null(), pa.scalar(None, pa.large_string()), kept)
+                kept = pc.if_else(part.column(text_at).is_null(), pa.scalar(None, pa.large_string()), kept)
                 columns = list(part.columns[:-1])
                 columns[text_at] = kept.cast(pa.string())
                 yield pa.RecordBatch.from_arrays(
