@@ -216,6 +216,9 @@ def write_archives(pages: DataFrame, path: str, smallest_shared: int = 0) -> int
         .where("refers_to < last_id")
     )
     revisits = digests.join(shared, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    referring = work_path(pages.sparkSession, "revisits")
+    revisits.write.parquet(referring)
+    revisits = pages.sparkSession.read.parquet(referring)
     size = stored.agg(F.coalesce(F.sum(F.octet_length("html")), F.lit(0))).first()[0]
     spread = stored.repartition(size // ARCHIVE_BYTES + 1, "page_id")
     uri = re.sub("^file:/+", "file:///", path)
