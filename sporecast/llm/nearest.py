@@ -35,30 +35,37 @@ class SortedLists:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.order = np.argsort(vectors, axis=0, kind="stable")
-        self.values = np.take_along_axis(vectors, self.order, axis=0)
+        order = np.argsort(vectors, axis=0, kind="stable")
+        self.values = np.ascontiguousarray(np.take_along_axis(vectors, order, axis=0).T)
+        self.order = np.ascontiguousarray(order.T)
+
+    def read(self, lists: np.ndarray, weight: np.ndarray, part: slice) -> tuple[np.ndarray, np.ndarray]:
+        """One stretch of some lists: the rows, and what each adds to a score."""
+        return self.order[:, part][lists], self.values[:, part][lists] * weight[:, None]
 
     def top(self, query: np.ndarray, k: int, skip: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best vectors other than ``skip``, ties to smaller ids."""
         n = len(self.ids)
-        lists = np.flatnonzero(query)
-        weight = query[lists]
-        ahead = weight > 0
-        least = np.where(ahead, self.values[0, lists], self.values[-1, lists]) * weight
-        lower, reads = np.full(n, float(least.sum())), np.zeros(n, np.int64)
+        falling, rising = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
+        most, least = query[falling], query[rising]
+        floor_falling, floor_rising = self.values[falling, 0] * most, self.values[rising, -1] * least
+        lower = np.full(n, float(floor_falling.sum() + floor_rising.sum()))
+        unread = np.full(n, len(falling) + len(rising))
         left = np.flatnonzero(self.ids != skip)
-        depth, step = 0, max(k, n // 16)
+        depth, step = 0, max(k, n // 8)
         while depth < n and len(left) > 4 * k:
             until = min(n, depth + step)
-            at = np.arange(depth, until)[:, None]
-            at = np.where(ahead, n - 1 - at, at)
-            rows, gains = self.order[at, lists], self.values[at, lists] * weight - least
-            lower += np.bincount(rows.ravel(), gains.ravel(), n)
-            reads += np.bincount(rows.ravel(), minlength=n)
-            most_unread = np.r_[0, np.cumsum(np.sort(gains[-1])[::-1])]
+            high, gain_high = self.read(falling, most, slice(n - until, n - depth))
+            low, gain_low = self.read(rising, least, slice(depth, until))
+            gain_high -= floor_falling[:, None]
+            gain_low -= floor_rising[:, None]
+            rows = np.concatenate([high.ravel(), low.ravel()])
+            lower += np.bincount(rows, np.concatenate([gain_high.ravel(), gain_low.ravel()]), n)
+            unread -= np.bincount(rows, minlength=n)
+            still_possible = np.r_[0, np.cumsum(np.sort(np.r_[gain_high[:, 0], gain_low[:, -1]])[::-1])]
             bar = np.partition(lower[left], len(left) - k)[len(left) - k]
-            left = left[lower[left] + most_unread[len(lists) - reads[left]] >= bar]
-            depth, step = until, step * 2
+            left = left[lower[left] + still_possible[unread[left]] >= bar]
+            depth = until
         scores = self.vectors[left] @ query
         best = np.lexsort((self.ids[left], -scores))[:k]
         return self.ids[left[best]], scores[best]
