@@ -233,4 +233,4 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, similarity:
     """Keep the document with the smallest doc_id of each group; rows without a doc_id stay."""
     found = near_duplicates(spark, documents.where("doc_id is not null"), similarity)
     dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return documents.join(dropped, documents["doc_id"] == F.col("_dropped"), "left_anti")
+    return documents.join(dropped, documents["doc_id"] == dropped["_dropped"], "left_anti")

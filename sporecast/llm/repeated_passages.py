@@ -254,9 +254,9 @@ def repeated_windows(spark: SparkSession, documents: DataFrame, window: int = WI
 
 
 def remove_repeated_passages(
-    spark: SparkSession, documents: DataFrame, window: int = WINDOW, anchor: int = ANCHOR
+    spark: SparkSession, documents: DataFrame, window: int = WINDOW, anchor: int = ANCHOR, counted: bool = False
 ) -> DataFrame:
-    """The documents without repeated passages, with ``n_words`` (before) and ``n_removed`` as the last two columns.
+    """The documents without repeated passages; ``counted`` adds the columns ``n_words`` (before) and ``n_removed``.
 
     A removed word takes the white space behind it along; all else stays as it is.
     """
@@ -273,13 +273,15 @@ def remove_repeated_passages(
         [*plain.schema, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]
     )
     cut = joined.mapInArrow(_cut(window, names.index("text"), schema), schema)
-    return cut.toDF(*documents.columns, "n_words", "n_removed")
+    if counted:
+        return cut.toDF(*documents.columns, "n_words", "n_removed")
+    return cut.drop("n_words", "n_removed").toDF(*documents.columns)
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Remove passages of 50 words or more that an earlier document holds, and digest what each document keeps."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[\\x20\\x09-\\x0D]+", " "))
-    return remove_repeated_passages(spark, documents).select(
+    return remove_repeated_passages(spark, documents, counted=True).select(
         "doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256")
     )
