@@ -93,6 +93,42 @@ def _dense_arrays(model: TreeModel):
     return feat, leaf, depth
 
 
+def _walk_trees(x: np.ndarray, model: dict) -> np.ndarray:
+    """Margins of 0/1 feature rows; the last column of ``x`` stands for no feature and is all false."""
+    f_arr, l_arr = model["feat"], model["leaf"]
+    n, n_trees = len(x), f_arr.shape[0]
+    rows, tree_idx = np.arange(n), np.arange(n_trees)[None, :]
+    node = np.zeros((n, n_trees), dtype=np.int64)
+    for _ in range(model["depth"]):
+        f = f_arr[tree_idx, node]
+        split = f >= 0
+        go_true = x[rows[:, None], np.where(split, f, model["width"])]
+        node = np.where(split, 2 * node + 1 + go_true, node)
+    leaves = l_arr[tree_idx, node]
+    margin = np.full(n, model["base"], dtype=np.float64)
+    for t in range(n_trees):
+        margin = margin + leaves[:, t]
+    return margin
+
+
+def vector_margin(spark: SparkSession, model: TreeModel, vector_col: str) -> Column:
+    """The margin of a 0/1 vector column, for models of any size."""
+    feat, leaf, depth = _dense_arrays(model)
+    width = model.vocabulary.width
+    shipped = spark.sparkContext.broadcast(
+        {"feat": feat, "leaf": leaf, "depth": depth, "width": width, "base": model.base_margin}
+    )
+
+    @F.pandas_udf("double")
+    def tree_margin(vectors: pd.Series) -> pd.Series:
+        x = np.zeros((len(vectors), width + 1), dtype=bool)
+        if len(vectors) and width:
+            x[:, :width] = np.stack(vectors.to_numpy()) == 1
+        return pd.Series(_walk_trees(x, shipped.value))
+
+    return tree_margin(F.col(vector_col))
+
+
 def arrow_margin(spark: SparkSession, model: TreeModel, columns: dict[str, str] | None = None) -> Column:
     """The margin from an Arrow-batched numpy scorer over dictionary codes."""
     columns = columns or {}
@@ -119,20 +155,7 @@ def arrow_margin(spark: SparkSession, model: TreeModel, columns: dict[str, str]
             c = codes.iloc[:, j].to_numpy(dtype=np.float64, na_value=-1.0).astype(np.int64)
             ok = c >= 0
             x[rows[ok], m["offsets"][j] + c[ok]] = True
-        f_arr, l_arr = m["feat"], m["leaf"]
-        n_trees = f_arr.shape[0]
-        tree_idx = np.arange(n_trees)[None, :]
-        node = np.zeros((n, n_trees), dtype=np.int64)
-        for _ in range(m["depth"]):
-            f = f_arr[tree_idx, node]
-            split = f >= 0
-            go_true = x[rows[:, None], np.where(split, f, m["width"])]
-            node = np.where(split, 2 * node + 1 + go_true, node)
-        leaves = l_arr[tree_idx, node]
-        margin = np.full(n, m["base"], dtype=np.float64)
-        for t in range(n_trees):
-            margin = margin + leaves[:, t]
-        return pd.Series(margin)
+        return pd.Series(_walk_trees(x, m))
 
     codes = F.struct(
         *[

@@ -29,8 +29,11 @@ ONEHOT_TYPE = "ARRAY<STRUCT<key: STRING, value: BOOLEAN>>"
 
 
 def sql_string(text: str) -> str:
-    """A Spark SQL string literal holding ``text`` byte for byte."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A Spark SQL string literal holding ``text`` byte for byte.
+
+    Dollar signs are written as escapes, which keeps Spark from substituting ``${...}``.
+    """
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def sql_identifier(name: str) -> str:

@@ -140,8 +140,13 @@ def binned_auc(scored: DataFrame, group: str = "model_id", bins: int = AUC_BINS)
 THRESHOLDS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 
 
-def confusion_table(scored: DataFrame, group: str = "model_id", thresholds=THRESHOLDS) -> DataFrame:
-    """tp, fp, tn, fn, precision and recall per group and threshold, in one aggregation."""
+def confusion_table(
+    scored: DataFrame, groups: list[int] | None = None, group: str = "model_id", thresholds=THRESHOLDS
+) -> DataFrame:
+    """tp, fp, tn, fn, precision and recall per group and threshold, in one aggregation.
+
+    Each of ``groups``, if given, gets its rows, with counts of 0 if nothing was scored.
+    """
     p = F.col("prediction").cast("double")
     y = F.col("label") == 1
     aggs = []
@@ -154,6 +159,9 @@ def confusion_table(scored: DataFrame, group: str = "model_id", thresholds=THRES
             F.sum((~hit & y).cast("long")).alias(f"fn{i}"),
         ]
     wide = scored.groupBy(group).agg(*aggs)
+    if groups is not None:
+        every = scored.sparkSession.createDataFrame([(g,) for g in groups], f"{group} bigint")
+        wide = every.join(wide, group, "left").na.fill(0)
     rows = F.explode(
         F.array(
             *[

@@ -115,12 +115,15 @@ def fit_vocabulary_first_seen(
     )
 
 
-def collect_vocabulary(vocab_df: DataFrame) -> Vocabulary:
-    """Bring a fitted vocabulary table to the driver, within a hard size bound."""
+def collect_vocabulary(vocab_df: DataFrame, columns: Sequence[str] | None = None) -> Vocabulary:
+    """Bring a fitted vocabulary table to the driver, within a hard size bound.
+
+    ``columns`` keeps fitted columns that held only nulls; they have no keys.
+    """
     rows = vocab_df.limit(MAX_FITTED_KEYS + 1).collect()
     if len(rows) > MAX_FITTED_KEYS:
         raise ModelError(f"vocabulary has more than {MAX_FITTED_KEYS} keys")
-    return Vocabulary.from_rows(rows)
+    return Vocabulary.from_rows(rows, columns)
 
 
 def vocabulary_for_model(vocab_entries: DataFrame, model_id: int) -> DataFrame:

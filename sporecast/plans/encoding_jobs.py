@@ -41,7 +41,7 @@ def onehot_class_report(spark: SparkSession, folder: str) -> DataFrame:
     """One-hot encode ``class`` with a first-appearance vocabulary fitted over the table."""
     s = table(spark, folder, "specimens")
     fitted = vocab_ops.fit_vocabulary_first_seen(s, ["class"], ["recorded_at", "specimen_id"])
-    keys = list(vocab_ops.collect_vocabulary(fitted).keys["class"])
+    keys = list(vocab_ops.collect_vocabulary(fitted, ["class"]).keys["class"])
     return s.where(F.col("class").isNotNull()).select(
         "specimen_id", "recorded_at", "class", oh.onehot("class", keys).alias("onehot")
     )
@@ -50,7 +50,7 @@ def onehot_class_report(spark: SparkSession, folder: str) -> DataFrame:
 def feature_matrix_build(spark: SparkSession, folder: str, columns=CAP_COLUMNS) -> DataFrame:
     """0/1 float features of the given columns, vocabulary fitted in code-point order."""
     s = table(spark, folder, "specimens")
-    vocab = vocab_ops.collect_vocabulary(vocab_ops.fit_vocabulary(s, list(columns)))
+    vocab = vocab_ops.collect_vocabulary(vocab_ops.fit_vocabulary(s, list(columns)), columns)
     return s.select(
         "specimen_id",
         "recorded_at",
@@ -232,14 +232,23 @@ def strict_encode_observations(
 def unseen_category_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Observation values each stored vocabulary lacks, per model, column and value.
 
-    The per-column value counts are aggregated first (one scan, partial
-    aggregation), then compared with every model's keys: the join input is
-    the small table of distinct values, not the observation rows.
+    Values that every model knows are nearly all; they are dropped before
+    anything is aggregated or shuffled.
     """
     o = table(spark, folder, "observations")
+    v = table(spark, folder, "vocab_entries")
+    n_models = v.groupBy("column_name").agg(F.count_distinct("model_id").alias("_models"))
+    known = (
+        v.groupBy("column_name", F.col("key").alias("value"))
+        .agg(F.count_distinct("model_id").alias("_knowing"))
+        .join(n_models, "column_name")
+        .where("_knowing = _models")
+        .select("column_name", "value")
+    )
     values = (
         vocab_ops.unpivot_columns(o, list(FEATURE_COLUMNS), keep=["obs_id", "sent_at"])
         .where(F.col("value").isNotNull())
+        .join(known, ["column_name", "value"], "left_anti")
         .groupBy("column_name", "value")
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -247,7 +256,6 @@ def unseen_category_counts(spark: SparkSession, folder: str) -> DataFrame:
             F.min("sent_at").alias("first_sent"),
         )
     )
-    v = table(spark, folder, "vocab_entries")
     used = v.select("model_id", "column_name").distinct()
     keys = v.select("model_id", "column_name", F.col("key").alias("value")).distinct()
     candidates = values.join(used, "column_name")
@@ -257,9 +265,26 @@ def unseen_category_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vocabulary_drift(spark: SparkSession, folder: str, model_id: int = 4) -> DataFrame:
-    """A stored vocabulary against the categories of current specimens and of observations."""
+    """A stored vocabulary against the categories in all rows of specimens and of observations."""
     stored = vocab_ops.vocabulary_for_model(table(spark, folder, "vocab_entries"), model_id)
-    return vocab_ops.vocabulary_drift(stored, current(spark, folder), table(spark, folder, "observations"))
+    return vocab_ops.vocabulary_drift(stored, table(spark, folder, "specimens"), table(spark, folder, "observations"))
+
+
+def model_vocabulary_diff(spark: SparkSession, folder: str, old_id: int = 4, new_id: int = 2) -> DataFrame:
+    """Keys that the new model's vocabulary adds, removes or codes differently, column by column."""
+    v = table(spark, folder, "vocab_entries")
+    old, new = (
+        v.where(F.col("model_id") == m).select("column_name", "key", F.col("code").alias(name))
+        for m, name in ((old_id, "old_code"), (new_id, "new_code"))
+    )
+    change = (
+        F.when(F.col("old_code").isNull(), "added").when(F.col("new_code").isNull(), "removed").otherwise("recoded")
+    )
+    return (
+        old.join(new, ["column_name", "key"], "full")
+        .where(~F.col("old_code").eqNullSafe(F.col("new_code")))
+        .select("column_name", "key", change.alias("change"), "old_code", "new_code")
+    )
 
 
 def vocabulary_merge_new_categories(

@@ -64,7 +64,7 @@ def approx_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
 
 def threshold_confusion(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion counts of every stored model at thresholds 0.1 to 0.9."""
-    return metrics.confusion_table(_labelled_scores(spark, folder, "prediction"))
+    return metrics.confusion_table(_labelled_scores(spark, folder, "prediction"), model_ids(spark, folder))
 
 
 def _model_scores(spark: SparkSession, folder: str, model_id: int) -> DataFrame:

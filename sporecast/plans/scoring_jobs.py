@@ -7,6 +7,8 @@ current records or distinct observations.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from sporecast.functions.onehot import invalid_count
 from sporecast.plans.common import (
     current,
     distinct_obs,
+    model_ids,
     prediction_col,
     stored_model,
     table,
@@ -56,10 +59,19 @@ def predict_matrix(spark: SparkSession, folder: str, model_id: int = 2) -> DataF
 
     model = stored_model(spark, folder, model_id)
     vectors = current(spark, folder).select("specimen_id", feature_vector(model.vocabulary).alias("features"))
-    m = scoring.expression_margin(model, scoring.vector_indicator("features"))
+    m = scoring.vector_margin(spark, model, "features")
     return vectors.select("specimen_id", scoring.probability(m).alias("prediction"))
 
 
+def predict_matrix_every_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the specimens' feature vectors with every stored model, whatever its size."""
+    scores = [
+        predict_matrix(spark, folder, m).select(F.lit(m).cast("long").alias("model_id"), "specimen_id", "prediction")
+        for m in model_ids(spark, folder)
+    ]
+    return reduce(DataFrame.unionByName, scores)
+
+
 def predict_margin(spark: SparkSession, folder: str, model_id: int = 3) -> DataFrame:
     """Raw additive margin of a (large) model for each current specimen."""
     model = stored_model(spark, folder, model_id)
@@ -195,19 +207,12 @@ def predict_sql(spark: SparkSession, folder: str, model_id: int = 2) -> DataFram
     return spark.sql(_sql_scoring_query(model, "observations", ["obs_id", "sent_at"], "prediction"))
 
 
-def scores_upsert_latest(
-    spark: SparkSession,
-    folder: str,
-    model_id: int = 2,
-    target: str | None = None,
-    run_id: str = "observations",
-) -> DataFrame:
+def scores_upsert_latest(spark: SparkSession, folder: str, model_id: int = 2, target: str | None = None) -> DataFrame:
     """Merge observation scores into a table keyed by ``obs_id``, newest ``sent_at`` winning.
 
     One run scores the whole feed and merges it with ``upsert_latest``; an
-    existing row is replaced only by a strictly later ``sent_at``, and a run
-    id already applied to the target is skipped, so re-running changes
-    nothing.
+    existing row is replaced only by a strictly later ``sent_at``, so running
+    the job again changes nothing.
     """
     from sporecast.operators.upsert import upsert_latest
 
@@ -216,7 +221,7 @@ def scores_upsert_latest(
     scored = table(spark, folder, "observations").select(
         "obs_id", "sent_at", "site_id", prediction_col(spark, model).alias("prediction")
     )
-    upsert_latest(spark, scored, target, key="obs_id", order_col="sent_at", run_id=run_id)
+    upsert_latest(spark, scored, target, key="obs_id", order_col="sent_at")
     return read_current(spark, target)
 
 

@@ -66,13 +66,21 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small text file (used as a commit marker for resumable state)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
+    """Write a small text file (used as a commit marker for resumable state).
+
+    The text is written under another name and renamed over the marker, so a
+    crash leaves the old marker or the new one, never an empty file.
+    """
+    sc = spark.sparkContext
+    hadoop, conf = sc._jvm.org.apache.hadoop.fs, sc._jsc.hadoopConfiguration()
+    target, partial = hadoop.Path(path), hadoop.Path(f"{path}.{uuid.uuid4().hex}")
+    out = partial.getFileSystem(conf).create(partial, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    options = sc._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    qualified = target.getFileSystem(conf).makeQualified(target)
+    hadoop.FileContext.getFileContext(qualified.toUri(), conf).rename(partial, qualified, options)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:

@@ -99,20 +99,25 @@ class Vocabulary:
         return spark.createDataFrame(self.entries(), VOCABULARY_SCHEMA)
 
     @staticmethod
-    def from_rows(rows) -> "Vocabulary":
-        """Build from collected vocabulary rows; validates codes and features."""
+    def from_rows(rows, columns=None) -> "Vocabulary":
+        """Build from collected vocabulary rows; validates codes and features.
+
+        ``columns`` names all columns in order if some may have no keys.
+        """
         by_col: dict[str, list] = {}
         pos_of: dict[str, int] = {}
         for r in rows:
             by_col.setdefault(r["column_name"], []).append((r["code"], r["key"], r["feature"]))
             if pos_of.setdefault(r["column_name"], r["column_pos"]) != r["column_pos"]:
                 raise ModelError(f"column {r['column_name']!r} has two positions")
+        if columns is not None:
+            pos_of |= {c: i for i, c in enumerate(columns) if c not in pos_of}
         columns = tuple(sorted(pos_of, key=lambda c: pos_of[c]))
         if [pos_of[c] for c in columns] != list(range(len(columns))):
             raise ModelError("column positions are not 0, 1, 2, ...")
         keys, offset = {}, 0
         for c in columns:
-            entries = sorted(by_col[c])
+            entries = sorted(by_col.get(c, []))
             if [e[0] for e in entries] != list(range(len(entries))):
                 raise ModelError(f"codes of column {c!r} are not 0, 1, 2, ...")
             if [e[2] for e in entries] != [offset + e[0] for e in entries]:

@@ -1,14 +1,13 @@
 """Fault-tolerant micro-batch sinks built on ``foreachBatch``.
 
 Structured Streaming replays a micro-batch after a failure with the same
-batch id, so each sink here makes a batch's effect a function of its id:
+batch id, so each sink here can take a batch twice:
 
 * ``keyed_latest_sink`` merges a batch into a keyed table with
-  ``upsert_latest`` under run id ``batch-<id>``; a replayed batch is skipped
-  (or, if it was cut short, merged again to the same result).
+  ``upsert_latest``; a replayed batch merges to the same result.
 * ``keyed_replace_sink`` is for aggregations in ``update`` mode: each batch
-  carries the full new value of every key it touches, so the row of the
-  newest batch wins per key.
+  carries the full new value of every key it touches, so its rows replace
+  the table's.
 * ``batch_folder_sink`` writes each batch to its own ``batch=<id>`` folder in
   overwrite mode, so a replay rewrites the same files.
 """
@@ -18,32 +17,26 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sporecast.operators.upsert import read_current, upsert_latest
 
-BATCH_COLUMN = "_batch"
-
-
 def keyed_latest_sink(target: str, key: str | list[str], order_col: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.sparkSession, batch, target, key, order_col, f"batch-{batch_id}")
+        upsert_latest(batch.sparkSession, batch, target, key, order_col)
 
     return write
 
 
 def keyed_replace_sink(target: str, key: str | list[str]) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-        upsert_latest(batch.sparkSession, tagged, target, key, BATCH_COLUMN, f"batch-{batch_id}")
+        upsert_latest(batch.sparkSession, batch, target, key)
 
     return write
 
 
 def read_keyed(spark, target: str) -> DataFrame:
-    """The current version of a keyed table, without the sink's batch column."""
-    df = read_current(spark, target)
-    return df.drop(BATCH_COLUMN) if BATCH_COLUMN in df.columns else df
+    """The current rows of a keyed table."""
+    return read_current(spark, target)
 
 
 def batch_folder_sink(target: str, prepare: Callable[[DataFrame, int], DataFrame]) -> Callable[[DataFrame, int], None]:

@@ -6,10 +6,11 @@ import datetime as dt
 
 from frames import duck_rows
 from sporecast.operators.boosting import BoostingParams, train
-from sporecast.operators.upsert import read_current, upsert_latest
+from sporecast.operators.upsert import BUCKETS, read_current, upsert_latest
 from sporecast.plans import sketch_jobs
-from sporecast.session import delete_path, work_path
+from sporecast.session import delete_path, list_names, work_path
 from sporecast.sources.model_store import Vocabulary
+from sporecast.streaming.sinks import keyed_latest_sink, keyed_replace_sink
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -21,11 +22,11 @@ def _batch(spark, rows):
 def test_upsert_keeps_newest_version_and_ignores_replays(spark):
     target = work_path(spark, "upsert-test")
     first = [(1, T0, 0.1), (2, T0, 0.2), (3, T0 + dt.timedelta(hours=2), 0.3)]
-    assert upsert_latest(spark, _batch(spark, first), target, "obs_id", "sent_at", "run-1")
+    assert upsert_latest(spark, _batch(spark, first), target, "obs_id", "sent_at")
     later = [(1, T0 + dt.timedelta(hours=1), 0.9), (3, T0, 0.0), (4, T0, 0.4)]
-    assert upsert_latest(spark, _batch(spark, later), target, "obs_id", "sent_at", "run-2")
+    assert upsert_latest(spark, _batch(spark, later), target, "obs_id", "sent_at")
     before = sorted(read_current(spark, target).collect())
-    assert not upsert_latest(spark, _batch(spark, later), target, "obs_id", "sent_at", "run-2")
+    upsert_latest(spark, _batch(spark, later), target, "obs_id", "sent_at")
     after = sorted(read_current(spark, target).collect())
     assert before == after
     assert [(r["obs_id"], r["score"]) for r in after] == [(1, 0.9), (2, 0.2), (3, 0.3), (4, 0.4)]
@@ -34,13 +35,46 @@ def test_upsert_keeps_newest_version_and_ignores_replays(spark):
 def test_upsert_of_the_same_rows_twice_gives_the_same_table(spark):
     target = work_path(spark, "upsert-repeat")
     rows = [(1, T0, 0.5), (1, T0, 0.5), (2, T0, 0.7)]
-    upsert_latest(spark, _batch(spark, rows), target, "obs_id", "sent_at", "a")
+    upsert_latest(spark, _batch(spark, rows), target, "obs_id", "sent_at")
     once = sorted(read_current(spark, target).collect())
-    upsert_latest(spark, _batch(spark, rows), target, "obs_id", "sent_at", "b")
+    upsert_latest(spark, _batch(spark, rows), target, "obs_id", "sent_at")
     assert sorted(read_current(spark, target).collect()) == once
     assert len(once) == 2
 
 
+def test_upsert_rewrites_only_touched_buckets(spark):
+    target = work_path(spark, "upsert-buckets")
+    many = upsert_latest(spark, _batch(spark, [(i, T0, 0.5) for i in range(500)]), target, "obs_id", "sent_at")
+    files = {f for f in read_current(spark, target).inputFiles()}
+    one = upsert_latest(spark, _batch(spark, [(7, T0 + dt.timedelta(hours=1), 0.9)]), target, "obs_id", "sent_at")
+    assert len(one) == 1 and len(many) == BUCKETS
+    assert len(files - set(read_current(spark, target).inputFiles())) == 1
+    assert read_current(spark, target).where("score = 0.9").count() == 1
+    assert read_current(spark, target).count() == 500
+
+
+def test_a_restarted_stream_loses_no_batch(spark):
+    """A new checkpoint numbers its batches from 0 again."""
+    latest, replaced = work_path(spark, "sink-latest"), work_path(spark, "sink-replace")
+    for rows in ([(1, T0, 0.1)], [(1, T0 + dt.timedelta(hours=1), 0.2), (2, T0, 0.3)]):
+        keyed_latest_sink(latest, "obs_id", "sent_at")(_batch(spark, rows), 0)
+        keyed_replace_sink(replaced, "obs_id")(_batch(spark, rows), 0)
+    for target in (latest, replaced):
+        assert sorted((r.obs_id, r.score) for r in read_current(spark, target).collect()) == [(1, 0.2), (2, 0.3)]
+
+
+def test_training_starts_afresh_when_its_input_changes(spark):
+    vocab = Vocabulary(("a",), {"a": ("x", "y")})
+    rows = [(("x", "y")[i % 2], float(i % 2)) for i in range(60)]
+    flipped = [(a, 1.0 - y) for a, y in rows]
+    state, params = work_path(spark, "changed"), BoostingParams(rounds=1, max_depth=1)
+    first, second = (
+        train(spark, spark.createDataFrame(r, "a string, label double"), vocab, params, state_path=state) for r in (rows, flipped)
+    )
+    leaves = [[node.leaf for n, node in sorted(m.trees[0].items()) if n] for m in (first, second)]
+    assert leaves[0] == [-leaf for leaf in leaves[1]] != leaves[1]
+
+
 def test_training_resumes_after_losing_a_round(spark):
     cols = ("a", "b")
     vocab = Vocabulary(cols, {"a": ("x", "y"), "b": ("u", "v", "w")})
@@ -50,7 +84,8 @@ def test_training_resumes_after_losing_a_round(spark):
     state = work_path(spark, "resume")
     full = train(spark, df, vocab, params, state_path=state)
     # Drop the last round's saved margins, as if the job died while writing them.
-    delete_path(spark, f"{state}/round=2")
+    (run,) = list_names(spark, state)
+    delete_path(spark, f"{state}/{run}/round=2")
     resumed = train(spark, df, vocab, params, state_path=state)
     assert resumed.trees == full.trees
     fresh = train(spark, df, vocab, params)
