@@ -75,11 +75,6 @@ def is_listed(value, keys: Sequence[str]) -> Column:
     return F.coalesce(_col(value).isin(list(keys)), F.lit(False))
 
 
-def onehot_field(onehot_col, part: str) -> Column:
-    """``keys`` or ``values`` of a OneHot column (``col.key`` / ``col.value``)."""
-    return _col(onehot_col).getField(part)
-
-
 def feature_vector(vocab: Vocabulary, columns: dict[str, str] | None = None, dtype: str = "float") -> Column:
     """One 0/1 number per feature, in feature order (column by column, then code)."""
     columns = columns or {}

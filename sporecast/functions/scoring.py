@@ -4,15 +4,14 @@ Two scorers compute the same margin, ``base_margin`` plus the leaf each tree
 reaches (start at node 0; at a split go to ``2n+2`` when its feature is 1,
 else ``2n+1``), summed tree by tree in tree order:
 
-* ``expression_margin`` inlines every tree as nested ``CASE WHEN`` over
-  null-safe category tests. No Python worker runs and the plan stays one
-  narrow, code-generated stage. It suits models of up to a few hundred
-  split nodes.
-* ``arrow_margin`` computes dictionary codes on the JVM and walks all trees
-  at once in numpy over Arrow batches, with the model shipped once as a
-  broadcast value. It suits models too large for one generated method.
-
-``margin`` picks between them by model size; ``probability`` applies the
+* ``"batched"``, the default, works for models of any size: numpy looks up the
+  categories and walks the trees over Arrow batches, with the model shipped
+  once as a broadcast value.
+* ``"inline"`` writes every tree as nested ``CASE WHEN`` over null-safe
+  category tests. No Python worker runs and the plan stays one narrow,
+  code-generated stage. It suits models of up to a few hundred split nodes.
+
+``margin`` takes the scorer as an argument; ``probability`` applies the
 logistic link and returns a float like the stored models' predictions.
 """
 
@@ -25,12 +24,9 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from sporecast.functions.onehot import code_of, is_key
+from sporecast.functions.onehot import is_key
 from sporecast.sources.model_store import TreeModel
 
-# Split nodes above which the Arrow scorer replaces the inline expression.
-EXPRESSION_SPLIT_LIMIT = 600
-
 
 def _tree_expression(nodes, indicator: Callable[[int], Column], n: int = 0) -> Column:
     node = nodes[n]
@@ -53,16 +49,6 @@ def raw_indicator(model: TreeModel, columns: dict[str, str] | None = None) -> Ca
     return ind
 
 
-def vector_indicator(vector_col: str) -> Callable[[int], Column]:
-    """Feature ``f`` is 1 when element ``f`` of a 0/1 vector column equals 1."""
-    return lambda f: F.coalesce(F.col(vector_col)[f] == F.lit(1), F.lit(False))
-
-
-def active_indicator(active_col: str) -> Callable[[int], Column]:
-    """Feature ``f`` is 1 when it is listed in an array of active feature numbers."""
-    return lambda f: F.array_contains(F.col(active_col), F.lit(f))
-
-
 def expression_margin(model: TreeModel, indicator: Callable[[int], Column] | None = None) -> Column:
     """The margin as one inline Spark expression."""
     indicator = indicator or raw_indicator(model)
@@ -72,105 +58,90 @@ def expression_margin(model: TreeModel, indicator: Callable[[int], Column] | Non
     return total
 
 
-def split_count(model: TreeModel) -> int:
-    return sum(1 for nodes in model.trees for nd in nodes.values() if nd.feature is not None)
+def _shippable(model: TreeModel) -> dict:
+    """The trees as flat arrays with one entry per stored node, whatever the trees' shapes.
 
-
-def _dense_arrays(model: TreeModel):
-    """Per-tree arrays indexed by node: split feature (-1 on leaves) and leaf value."""
-    size = max((max(nodes) for nodes in model.trees), default=0) + 1
-    n_trees = len(model.trees)
-    feat = np.full((n_trees, size), -1, dtype=np.int32)
-    leaf = np.zeros((n_trees, size), dtype=np.float64)
-    depth = 0
-    for t, nodes in enumerate(model.trees):
-        for n, nd in nodes.items():
-            if nd.feature is not None:
-                feat[t, n] = nd.feature
-            else:
-                leaf[t, n] = nd.leaf
-            depth = max(depth, int(np.floor(np.log2(n + 1))))
-    return feat, leaf, depth
+    A leaf tests the extra feature ``width``, which is always 0, and leads to itself.
+    """
+    width = model.vocabulary.width
+    feature, leaf, when_0, when_1, roots, depths = [], [], [], [], [], []
+    for nodes in model.trees:
+        place = {n: len(feature) + i for i, n in enumerate(sorted(nodes))}
+        for n, nd in sorted(nodes.items()):
+            split = nd.feature is not None
+            feature.append(nd.feature if split else width)
+            leaf.append(0.0 if split else nd.leaf)
+            when_0.append(place[2 * n + 1] if split else place[n])
+            when_1.append(place[2 * n + 2] if split else place[n])
+        roots.append(place[0])
+        depths.append((max(nodes) + 1).bit_length() - 1)
+    return {
+        "feature": np.array(feature, dtype=np.int64),
+        "leaf": np.array(leaf, dtype=np.float64),
+        "when_0": np.array(when_0, dtype=np.int64),
+        "when_1": np.array(when_1, dtype=np.int64),
+        "trees": list(zip(roots, depths)),
+        "width": width,
+        "base": model.base_margin,
+    }
 
 
 def _walk_trees(x: np.ndarray, model: dict) -> np.ndarray:
     """Margins of 0/1 feature rows; the last column of ``x`` stands for no feature and is all false."""
-    f_arr, l_arr = model["feat"], model["leaf"]
-    n, n_trees = len(x), f_arr.shape[0]
-    rows, tree_idx = np.arange(n), np.arange(n_trees)[None, :]
-    node = np.zeros((n, n_trees), dtype=np.int64)
-    for _ in range(model["depth"]):
-        f = f_arr[tree_idx, node]
-        split = f >= 0
-        go_true = x[rows[:, None], np.where(split, f, model["width"])]
-        node = np.where(split, 2 * node + 1 + go_true, node)
-    leaves = l_arr[tree_idx, node]
-    margin = np.full(n, model["base"], dtype=np.float64)
-    for t in range(n_trees):
-        margin = margin + leaves[:, t]
+    rows = np.arange(len(x))
+    margin = np.full(len(x), model["base"], dtype=np.float64)
+    for root, depth in model["trees"]:
+        node = np.full(len(x), root)
+        for _ in range(depth):
+            node = np.where(x[rows, model["feature"][node]], model["when_1"][node], model["when_0"][node])
+        margin += model["leaf"][node]
     return margin
 
 
-def vector_margin(spark: SparkSession, model: TreeModel, vector_col: str) -> Column:
-    """The margin of a 0/1 vector column, for models of any size."""
-    feat, leaf, depth = _dense_arrays(model)
-    width = model.vocabulary.width
-    shipped = spark.sparkContext.broadcast(
-        {"feat": feat, "leaf": leaf, "depth": depth, "width": width, "base": model.base_margin}
-    )
+def vector_scorer(spark: SparkSession, model: TreeModel):
+    """A function from a 0/1 vector column to its margin, for models of any size."""
+    shipped = spark.sparkContext.broadcast(_shippable(model))
 
     @F.pandas_udf("double")
     def tree_margin(vectors: pd.Series) -> pd.Series:
-        x = np.zeros((len(vectors), width + 1), dtype=bool)
-        if len(vectors) and width:
-            x[:, :width] = np.stack(vectors.to_numpy()) == 1
-        return pd.Series(_walk_trees(x, shipped.value))
+        m = shipped.value
+        x = np.zeros((len(vectors), m["width"] + 1), dtype=bool)
+        if len(vectors) and m["width"]:
+            x[:, : m["width"]] = np.stack(vectors.to_numpy()) == 1
+        return pd.Series(_walk_trees(x, m))
 
-    return tree_margin(F.col(vector_col))
+    return tree_margin
 
 
-def arrow_margin(spark: SparkSession, model: TreeModel, columns: dict[str, str] | None = None) -> Column:
-    """The margin from an Arrow-batched numpy scorer over dictionary codes."""
+def batched_margin(spark: SparkSession, model: TreeModel, columns: dict[str, str] | None = None) -> Column:
+    """The margin of raw category columns from the numpy scorer, for models and vocabularies of any size."""
     columns = columns or {}
     vocab = model.vocabulary
-    feat, leaf, depth = _dense_arrays(model)
-    offsets = np.array([vocab.offsets[c] for c in vocab.columns], dtype=np.int64)
-    payload = {
-        "feat": feat,
-        "leaf": leaf,
-        "depth": depth,
-        "offsets": offsets,
-        "width": vocab.width,
-        "base": model.base_margin,
-    }
-    shipped = spark.sparkContext.broadcast(payload)
+    lookups = [(vocab.offsets[c], pd.Index(vocab.keys[c], dtype=object)) for c in vocab.columns]
+    shipped = spark.sparkContext.broadcast(_shippable(model) | {"lookups": lookups})
 
     @F.pandas_udf("double")
-    def tree_margin(codes: pd.DataFrame) -> pd.Series:
+    def tree_margin(values: pd.DataFrame) -> pd.Series:
         m = shipped.value
-        n = len(codes)
-        x = np.zeros((n, m["width"] + 1), dtype=bool)
-        rows = np.arange(n)
-        for j in range(codes.shape[1]):
-            c = codes.iloc[:, j].to_numpy(dtype=np.float64, na_value=-1.0).astype(np.int64)
-            ok = c >= 0
-            x[rows[ok], m["offsets"][j] + c[ok]] = True
+        x = np.zeros((len(values), m["width"] + 1), dtype=bool)
+        for j, (offset, keys) in enumerate(m["lookups"]):
+            code = keys.get_indexer(values.iloc[:, j].astype(object))
+            known = np.flatnonzero(code >= 0)
+            x[known, offset + code[known]] = True
         return pd.Series(_walk_trees(x, m))
 
-    codes = F.struct(
-        *[
-            code_of(columns.get(c, c), vocab.keys[c]).alias(f"c{j}")
-            for j, c in enumerate(vocab.columns)
-        ]
-    )
-    return tree_margin(codes)
+    return tree_margin(F.struct(*[F.col(columns.get(c, c)).alias(f"c{j}") for j, c in enumerate(vocab.columns)]))
 
 
-def margin(spark: SparkSession, model: TreeModel, columns: dict[str, str] | None = None) -> Column:
-    """The model's margin over raw category columns, choosing the scorer by size."""
-    if split_count(model) <= EXPRESSION_SPLIT_LIMIT:
+def margin(
+    spark: SparkSession, model: TreeModel, columns: dict[str, str] | None = None, scorer: str = "batched"
+) -> Column:
+    """The model's margin over raw category columns, by the named scorer."""
+    if scorer == "batched":
+        return batched_margin(spark, model, columns)
+    if scorer == "inline":
         return expression_margin(model, raw_indicator(model, columns))
-    return arrow_margin(spark, model, columns)
+    raise ValueError(f"unknown scorer {scorer!r}: use 'batched' or 'inline'")
 
 
 def sigmoid(m: Column) -> Column:

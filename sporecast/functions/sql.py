@@ -1,31 +1,33 @@
 """``onehot`` and ``predict`` as SQL functions.
 
-The functions are SQL-bodied temporary functions (``CREATE TEMPORARY
-FUNCTION ... RETURN expr``): the analyzer inlines them, so a query that uses
-them is planned like the equivalent DataFrame expression, with no Python
-worker.
-
-* ``onehot(value, keys)`` returns the OneHot list of ``value`` over ``keys``
-  (``array<struct<key:string,value:boolean>>``); a null or unlisted value
-  gives all entries false. ``onehot_strict`` raises for such values.
-* ``model_keys(column_name)`` returns the loaded model's keys of a column in
-  code order; constant folding turns ``model_keys('habitat')`` into a literal.
+SQL passes a function the value of a column but not its name, so a table is
+first registered with ``category_view``: there, every category column carries
+its OneHot list beside its value (``habitat.value`` is the raw text).
+
+* ``onehot(habitat)`` returns the column's OneHot list
+  (``array<struct<key:string,value:boolean>>``); a null or unlisted value gives
+  all entries false. ``onehot_strict(habitat)`` raises for such values.
 * ``predict(c1, ..., cN)`` takes one OneHot list per model column, in model
   order, and returns the positive-class probability as a float. Arity comes
   from the model; lists whose keys or key order differ from the model's
   vocabulary, or null lists, raise an error.
 
-Keys are written into the function bodies as SQL string literals; quotes,
-backslashes and non-ASCII text are escaped in one place, ``sql_string``.
+The functions have SQL bodies, which the analyzer inlines. With the ``"inline"``
+scorer a query that uses them runs entirely in generated code; the default,
+``"batched"``, walks the trees in numpy and takes models of any size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sporecast.sources.model_store import TreeModel
+from sporecast.functions.onehot import onehot
+from sporecast.functions.scoring import vector_scorer
+from sporecast.sources.model_store import TreeModel, Vocabulary
 
 ONEHOT_TYPE = "ARRAY<STRUCT<key: STRING, value: BOOLEAN>>"
+CATEGORY_TYPE = f"STRUCT<value: STRING, onehot: {ONEHOT_TYPE}>"
 
 
 def sql_string(text: str) -> str:
@@ -40,18 +42,28 @@ def sql_identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def category_view(df: DataFrame, vocab: Vocabulary, name: str) -> None:
+    """Register ``df`` as a view whose category columns carry their OneHot lists."""
+    lists = {
+        c: F.struct(F.col(c).alias("value"), onehot(c, vocab.keys[c]).cast(ONEHOT_TYPE).alias("onehot"))
+        for c in vocab.columns
+        if c in df.columns
+    }
+    df.withColumns(lists).createOrReplaceTempView(name)
+
+
 def register_onehot(spark: SparkSession) -> None:
+    """Register ``onehot`` and ``onehot_strict`` for the columns of category views."""
     spark.sql(
-        f"""CREATE OR REPLACE TEMPORARY FUNCTION onehot(v STRING, keys ARRAY<STRING>)
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION onehot(category {CATEGORY_TYPE})
         RETURNS {ONEHOT_TYPE}
-        RETURN transform(keys, k -> named_struct('key', k, 'value', v <=> k))"""
+        RETURN category.onehot"""
     )
     spark.sql(
-        f"""CREATE OR REPLACE TEMPORARY FUNCTION onehot_strict(v STRING, keys ARRAY<STRING>)
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION onehot_strict(category {CATEGORY_TYPE})
         RETURNS {ONEHOT_TYPE}
-        RETURN CASE WHEN array_contains(keys, v)
-                    THEN transform(keys, k -> named_struct('key', k, 'value', v <=> k))
-                    ELSE raise_error(concat('invalid category: ', coalesce(v, 'NULL'))) END"""
+        RETURN CASE WHEN array_contains(category.onehot.value, true) THEN category.onehot
+                    ELSE raise_error(concat('invalid category: ', coalesce(category.value, 'NULL'))) END"""
     )
 
 
@@ -69,30 +81,28 @@ def _tree_sql(nodes, arg_of, n: int = 0) -> str:
     )
 
 
-def register_model_functions(spark: SparkSession, model: TreeModel, name: str = "predict") -> None:
-    """Register ``onehot``, ``model_keys`` and ``predict`` for one loaded model."""
+def register_model_functions(
+    spark: SparkSession, model: TreeModel, name: str = "predict", scorer: str = "batched"
+) -> None:
+    """Register ``onehot``, ``onehot_strict`` and, under ``name``, the scoring function of one loaded model."""
     register_onehot(spark)
     vocab = model.vocabulary
-    branches = " ".join(
-        f"WHEN {sql_string(c)} THEN {_keys_array(vocab.keys[c])}" for c in vocab.columns
-    )
-    spark.sql(
-        f"""CREATE OR REPLACE TEMPORARY FUNCTION model_keys(column_name STRING)
-        RETURNS ARRAY<STRING>
-        RETURN CASE column_name {branches}
-               ELSE raise_error(concat('column not in the model: ', column_name)) END"""
-    )
     params = [sql_identifier(f"a{i}") for i in range(len(vocab.columns))]
-    features = vocab.entries()
-
-    def arg_of(f: int) -> str:
-        _, pos, _, code, _ = features[f]
-        return f"{params[pos]}[{code}].value"
-
-    margin = " + ".join([f"CAST({model.base_margin!r} AS DOUBLE)"] + [_tree_sql(t, arg_of) for t in model.trees])
+    if scorer == "inline":
+        features = vocab.entries()
+
+        def arg_of(f: int) -> str:
+            _, pos, _, code, _ = features[f]
+            return f"{params[pos]}[{code}].value"
+
+        margin = " + ".join([f"CAST({model.base_margin!r} AS DOUBLE)"] + [_tree_sql(t, arg_of) for t in model.trees])
+    elif scorer == "batched":
+        spark.udf.register(f"{name}_margin", vector_scorer(spark, model))
+        margin = f"{sql_identifier(f'{name}_margin')}(concat({', '.join(f'{p}.value' for p in params)}))"
+    else:
+        raise ValueError(f"unknown scorer {scorer!r}: use 'batched' or 'inline'")
     checks = " AND ".join(
-        f"coalesce(transform({p}, x -> x.key) = {_keys_array(vocab.keys[c])}, false)"
-        for p, c in zip(params, vocab.columns)
+        f"coalesce({p}.key = {_keys_array(vocab.keys[c])}, false)" for p, c in zip(params, vocab.columns)
     )
     signature = ", ".join(f"{p} {ONEHOT_TYPE}" for p in params)
     spark.sql(

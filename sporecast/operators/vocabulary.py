@@ -19,10 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sporecast.sources.model_store import ModelError, Vocabulary
-
-# Widest vocabulary a job will collect to the driver to build expressions.
-MAX_FITTED_KEYS = 200_000
+from sporecast.sources.model_store import Vocabulary
 
 
 def unpivot_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -91,19 +88,20 @@ def fit_vocabulary_first_seen(
     """Distinct non-null values per column, coded by first appearance under ``order_by``.
 
     The first appearance of a value is the least ``order_by`` tuple among its
-    rows, found with a hash aggregation of the tuple; rows tied on the whole
-    tuple must be copies.
+    rows. It is found one ordering column at a time, which lets Spark aggregate by
+    hashing, where the minimum of a struct would sort every cell. Ordering
+    columns hold no nulls, and rows tied on all of them are copies.
     """
-    first = (
-        unpivot_columns(df, columns, keep=order_by)
-        .where(F.col("value").isNotNull())
-        .groupBy("column_pos", "column_name", "value")
-        .agg(F.min(F.struct(*order_by)).alias("_first"))
-    )
+    cells = unpivot_columns(df, columns, keep=order_by).where(F.col("value").isNotNull())
+    known = ["column_pos", "column_name", "value"]
+    first = cells.groupBy(*known).agg(F.min(order_by[0]).alias(order_by[0]))
+    for earlier, column in zip(order_by, order_by[1:]):
+        known.append(earlier)
+        first = cells.join(first, known, "left_semi").groupBy(*known).agg(F.min(column).alias(column))
     coded = first.withColumn(
         "code",
         (
-            F.row_number().over(Window.partitionBy("column_pos").orderBy("_first", "value")) - 1
+            F.row_number().over(Window.partitionBy("column_pos").orderBy(*order_by, "value")) - 1
         ).cast("int"),
     )
     return _number(coded).select(
@@ -116,14 +114,24 @@ def fit_vocabulary_first_seen(
 
 
 def collect_vocabulary(vocab_df: DataFrame, columns: Sequence[str] | None = None) -> Vocabulary:
-    """Bring a fitted vocabulary table to the driver, within a hard size bound.
+    """Bring a fitted vocabulary table to the driver, as part of a model.
 
     ``columns`` keeps fitted columns that held only nulls; they have no keys.
     """
-    rows = vocab_df.limit(MAX_FITTED_KEYS + 1).collect()
-    if len(rows) > MAX_FITTED_KEYS:
-        raise ModelError(f"vocabulary has more than {MAX_FITTED_KEYS} keys")
-    return Vocabulary.from_rows(rows, columns)
+    return Vocabulary.from_rows(vocab_df.toArrow().to_pylist(), columns)
+
+
+def with_active_features(rows: DataFrame, vocab: Vocabulary, name: str = "active") -> DataFrame:
+    """Add the ascending numbers of the features that are 1, looked up by joining each column's keys.
+
+    The plan does not grow with the number of keys, and Spark picks each join by the keys' size.
+    """
+    entries = vocab.to_df(rows.sparkSession)
+    found = [f"_feature{pos}" for pos in range(len(vocab.columns))]
+    for c, feature in zip(vocab.columns, found):
+        keys = entries.where(F.col("column_name") == c).select(F.col("key").alias("_key"), F.col("feature").alias(feature))
+        rows = rows.join(keys, F.col(c) == F.col("_key"), "left").drop("_key")
+    return rows.withColumn(name, F.array_compact(F.array(*found))).drop(*found)
 
 
 def vocabulary_for_model(vocab_entries: DataFrame, model_id: int) -> DataFrame:

@@ -40,12 +40,8 @@ def distinct_obs(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_observations(table(spark, folder, "observations"))
 
 
-def margin_col(spark: SparkSession, model: TreeModel) -> Column:
-    return scoring.margin(spark, model)
-
-
-def prediction_col(spark: SparkSession, model: TreeModel) -> Column:
-    return scoring.probability(scoring.margin(spark, model))
+def prediction_col(spark: SparkSession, model: TreeModel, scorer: str = "batched") -> Column:
+    return scoring.probability(scoring.margin(spark, model, scorer=scorer))
 
 
 def scored_by_models(

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from sporecast.columns import CAP_COLUMNS, FEATURE_COLUMNS
 from sporecast.functions import onehot as oh
+from sporecast.functions.sql import category_view, register_onehot
 from sporecast.operators import vocabulary as vocab_ops
 from sporecast.operators.current import labelled
-from sporecast.plans.common import current, distinct_obs, stored_model, table
+from sporecast.plans.common import current, distinct_obs, table
+from sporecast.session import work_path
 from sporecast.sources.model_store import ModelError, Vocabulary
 
 
@@ -203,12 +205,6 @@ def _invalid_cells(df: DataFrame, vocab: Vocabulary, keep: list[str]) -> DataFra
     )
 
 
-def invalid_category_rows(spark: SparkSession, folder: str, model_id: int = 2) -> DataFrame:
-    """Observation cells a strict encoder rejects: nulls and values missing from the vocabulary."""
-    vocab = _model_vocabulary(spark, folder, model_id)
-    return _invalid_cells(distinct_obs(spark, folder), vocab, ["obs_id", "sent_at"])
-
-
 class InvalidCategories(ValueError):
     """Raised by strict encoding when any cell is null or unlisted."""
 
@@ -217,8 +213,6 @@ def strict_encode_observations(
     spark: SparkSession, folder: str, model_id: int = 2, rejects: str | None = None
 ) -> DataFrame:
     """Encode distinct observations strictly: write rejected cells and fail if there are any."""
-    from sporecast.session import work_path
-
     vocab = _model_vocabulary(spark, folder, model_id)
     rows = distinct_obs(spark, folder)
     rejects = rejects or work_path(spark, "rejected-cells")
@@ -229,6 +223,16 @@ def strict_encode_observations(
     return rows.select("obs_id", "sent_at", oh.feature_vector(vocab).alias("features"))
 
 
+def invalid_category_rows(spark: SparkSession, folder: str, model_id: int = 2) -> DataFrame:
+    """Observation cells that strict encoding rejected: nulls and values missing from the vocabulary."""
+    rejects = work_path(spark, "rejected-cells")
+    try:
+        strict_encode_observations(spark, folder, model_id, rejects)
+    except InvalidCategories:
+        pass  # the rejected cells are the result
+    return spark.read.parquet(rejects)
+
+
 def unseen_category_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Observation values each stored vocabulary lacks, per model, column and value.
 
@@ -295,8 +299,6 @@ def vocabulary_merge_new_categories(
     Upsert semantics: the merged table replaces the vocabulary at ``output``;
     running again on the output adds nothing.
     """
-    from sporecast.session import work_path
-
     stored = vocab_ops.vocabulary_for_model(table(spark, folder, "vocab_entries"), model_id)
     merged = vocab_ops.merge_new_categories(stored, table(spark, folder, "specimens"))
     output = output or work_path(spark, "merged-vocabulary")
@@ -321,17 +323,9 @@ def category_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 def onehot_sql(spark: SparkSession, folder: str, model_id: int = 2) -> DataFrame:
     """``onehot`` called from SQL on observation columns with awkward keys."""
-    from sporecast.functions.sql import register_model_functions
-
-    model = stored_model(spark, folder, model_id)
-    register_model_functions(spark, model)
-    table(spark, folder, "observations").createOrReplaceTempView("observations")
-    return spark.sql(
-        "SELECT obs_id, sent_at, "
-        "onehot(habitat, model_keys('habitat')) AS habitat, "
-        "onehot(odor, model_keys('odor')) AS odor "
-        "FROM observations"
-    )
+    register_onehot(spark)
+    category_view(table(spark, folder, "observations"), _model_vocabulary(spark, folder, model_id), "observations")
+    return spark.sql("SELECT obs_id, sent_at, onehot(habitat) AS habitat, onehot(odor) AS odor FROM observations")
 
 
 # Reference statement (DuckDB dialect) for ``category_frequency``.

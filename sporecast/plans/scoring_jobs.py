@@ -2,7 +2,8 @@
 
 Every job loads its model once, turns it into one scoring column and applies
 it in a narrow projection: no shuffle is needed unless the job also selects
-current records or distinct observations.
+current records or distinct observations. Jobs whose usual model is small take
+``scorer="inline"``; pass ``"batched"`` with a large one.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sporecast.functions import scoring
 from sporecast.functions.onehot import invalid_count
+from sporecast.functions.sql import category_view, register_model_functions, sql_identifier
 from sporecast.plans.common import (
     current,
     distinct_obs,
@@ -25,32 +27,34 @@ from sporecast.plans.common import (
 from sporecast.session import work_path
 
 
-def readme_predict_query(spark: SparkSession, folder: str, model_id: int = 1) -> DataFrame:
+def readme_predict_query(spark: SparkSession, folder: str, model_id: int = 1, scorer: str = "inline") -> DataFrame:
     """Score each specimen row from its four cap columns with the small cap model."""
     model = stored_model(spark, folder, model_id)
     s = table(spark, folder, "specimens")
-    return s.select("specimen_id", "recorded_at", prediction_col(spark, model).alias("predictions"))
+    return s.select("specimen_id", "recorded_at", prediction_col(spark, model, scorer).alias("predictions"))
 
 
-def predict_limit(spark: SparkSession, folder: str, n: int = 5, model_id: int = 2) -> DataFrame:
+def predict_limit(
+    spark: SparkSession, folder: str, n: int = 5, model_id: int = 2, scorer: str = "inline"
+) -> DataFrame:
     """Any ``n`` scored specimen rows (the demo ``LIMIT``): the limit is the feature."""
     model = stored_model(spark, folder, model_id)
     s = table(spark, folder, "specimens")
-    return s.select("specimen_id", "recorded_at", prediction_col(spark, model).alias("prediction")).limit(n)
+    return s.select("specimen_id", "recorded_at", prediction_col(spark, model, scorer).alias("prediction")).limit(n)
 
 
-def predict(spark: SparkSession, folder: str, model_id: int = 1) -> DataFrame:
+def predict(spark: SparkSession, folder: str, model_id: int = 1, scorer: str = "inline") -> DataFrame:
     """Score every observation row (resends included) with the small cap model."""
     model = stored_model(spark, folder, model_id)
     o = table(spark, folder, "observations")
-    return o.select("obs_id", "sent_at", prediction_col(spark, model).alias("prediction"))
+    return o.select("obs_id", "sent_at", prediction_col(spark, model, scorer).alias("prediction"))
 
 
-def predict_wide(spark: SparkSession, folder: str, model_id: int = 2) -> DataFrame:
+def predict_wide(spark: SparkSession, folder: str, model_id: int = 2, scorer: str = "inline") -> DataFrame:
     """Score every specimen row from all 21 feature columns."""
     model = stored_model(spark, folder, model_id)
     s = table(spark, folder, "specimens")
-    return s.select("specimen_id", "recorded_at", prediction_col(spark, model).alias("prediction"))
+    return s.select("specimen_id", "recorded_at", prediction_col(spark, model, scorer).alias("prediction"))
 
 
 def predict_matrix(spark: SparkSession, folder: str, model_id: int = 2) -> DataFrame:
@@ -59,7 +63,7 @@ def predict_matrix(spark: SparkSession, folder: str, model_id: int = 2) -> DataF
 
     model = stored_model(spark, folder, model_id)
     vectors = current(spark, folder).select("specimen_id", feature_vector(model.vocabulary).alias("features"))
-    m = scoring.vector_margin(spark, model, "features")
+    m = scoring.vector_scorer(spark, model)("features")
     return vectors.select("specimen_id", scoring.probability(m).alias("prediction"))
 
 
@@ -83,20 +87,20 @@ def predict_margin(spark: SparkSession, folder: str, model_id: int = 3) -> DataF
 
 
 def predict_large_model(spark: SparkSession, folder: str, model_id: int = 3) -> DataFrame:
-    """Score every distinct observation with the 300-tree model (Arrow scorer)."""
+    """Score every distinct observation with the 300-tree model."""
     model = stored_model(spark, folder, model_id)
     return distinct_obs(spark, folder).select(
         "obs_id", "sent_at", prediction_col(spark, model).alias("prediction")
     )
 
 
-def predict_legacy_vocabulary(spark: SparkSession, folder: str, model_id: int = 4) -> DataFrame:
+def predict_legacy_vocabulary(spark: SparkSession, folder: str, model_id: int = 4, scorer: str = "inline") -> DataFrame:
     """Score with an older vocabulary; unknown values encode as all-zero and are counted."""
     model = stored_model(spark, folder, model_id)
     return distinct_obs(spark, folder).select(
         "obs_id",
         "sent_at",
-        prediction_col(spark, model).alias("prediction"),
+        prediction_col(spark, model, scorer).alias("prediction"),
         invalid_count(model.vocabulary).alias("zeroed"),
     )
 
@@ -109,24 +113,24 @@ def model_load_score(spark: SparkSession, folder: str, model_id: int = 3) -> Dat
     )
 
 
-def score_observations(spark: SparkSession, folder: str, model_id: int = 2) -> DataFrame:
+def score_observations(spark: SparkSession, folder: str, model_id: int = 2, scorer: str = "inline") -> DataFrame:
     """Distinct observations with prediction and the count of null or unlisted cells."""
     model = stored_model(spark, folder, model_id)
     return distinct_obs(spark, folder).select(
         "obs_id",
         "sent_at",
         "site_id",
-        prediction_col(spark, model).alias("prediction"),
+        prediction_col(spark, model, scorer).alias("prediction"),
         invalid_count(model.vocabulary).alias("n_invalid"),
     )
 
 
 def score_observations_batch(
-    spark: SparkSession, folder: str, model_id: int = 2, output: str | None = None
+    spark: SparkSession, folder: str, model_id: int = 2, output: str | None = None, scorer: str = "inline"
 ) -> DataFrame:
     """Score each distinct observation and write the scores table; return it read back."""
     output = output or work_path(spark, "observation-scores")
-    score_observations(spark, folder, model_id).write.mode("overwrite").parquet(output)
+    score_observations(spark, folder, model_id, scorer).write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
 
 
@@ -152,15 +156,15 @@ def spot_check_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_models_on_observations(
-    spark: SparkSession, folder: str, first: int = 2, second: int = 4
+    spark: SparkSession, folder: str, first: int = 2, second: int = 4, scorer: str = "inline"
 ) -> DataFrame:
     """Per site: how far two models' probabilities differ on the same observations."""
     a = stored_model(spark, folder, first)
     b = stored_model(spark, folder, second)
     scored = distinct_obs(spark, folder).select(
         "site_id",
-        prediction_col(spark, a).cast("double").alias("p_a"),
-        prediction_col(spark, b).cast("double").alias("p_b"),
+        prediction_col(spark, a, scorer).cast("double").alias("p_a"),
+        prediction_col(spark, b, scorer).cast("double").alias("p_b"),
     )
     diff = F.abs(F.col("p_a") - F.col("p_b"))
     flipped = (F.col("p_a") > 0.5) != (F.col("p_b") > 0.5)
@@ -173,12 +177,10 @@ def compare_models_on_observations(
 
 
 def _sql_scoring_query(model, source: str, keep: list[str], pred: str) -> str:
-    from sporecast.functions.sql import sql_identifier
-
     cols = model.vocabulary.columns
     inner = ", ".join(
         [sql_identifier(k) for k in keep]
-        + [f"onehot({sql_identifier(c)}, model_keys('{c}')) AS {sql_identifier(c)}" for c in cols]
+        + [f"onehot({sql_identifier(c)}) AS {sql_identifier(c)}" for c in cols]
     )
     outer = ", ".join(
         [sql_identifier(k) for k in keep]
@@ -187,27 +189,25 @@ def _sql_scoring_query(model, source: str, keep: list[str], pred: str) -> str:
     return f"SELECT {outer} FROM (SELECT {inner} FROM {source}) t"
 
 
-def score_specimens_sql(spark: SparkSession, folder: str, model_id: int = 2) -> DataFrame:
+def score_specimens_sql(spark: SparkSession, folder: str, model_id: int = 2, scorer: str = "inline") -> DataFrame:
     """Score every current specimen through the SQL ``onehot`` and ``predict`` functions."""
-    from sporecast.functions.sql import register_model_functions
-
     model = stored_model(spark, folder, model_id)
-    register_model_functions(spark, model)
-    current(spark, folder).createOrReplaceTempView("current_specimens")
+    register_model_functions(spark, model, scorer=scorer)
+    category_view(current(spark, folder), model.vocabulary, "current_specimens")
     return spark.sql(_sql_scoring_query(model, "current_specimens", ["specimen_id"], "prediction"))
 
 
-def predict_sql(spark: SparkSession, folder: str, model_id: int = 2) -> DataFrame:
+def predict_sql(spark: SparkSession, folder: str, model_id: int = 2, scorer: str = "inline") -> DataFrame:
     """Score every observation row with a derived table of ``onehot`` columns feeding ``predict``."""
-    from sporecast.functions.sql import register_model_functions
-
     model = stored_model(spark, folder, model_id)
-    register_model_functions(spark, model)
-    table(spark, folder, "observations").createOrReplaceTempView("observations")
+    register_model_functions(spark, model, scorer=scorer)
+    category_view(table(spark, folder, "observations"), model.vocabulary, "observations")
     return spark.sql(_sql_scoring_query(model, "observations", ["obs_id", "sent_at"], "prediction"))
 
 
-def scores_upsert_latest(spark: SparkSession, folder: str, model_id: int = 2, target: str | None = None) -> DataFrame:
+def scores_upsert_latest(
+    spark: SparkSession, folder: str, model_id: int = 2, target: str | None = None, scorer: str = "inline"
+) -> DataFrame:
     """Merge observation scores into a table keyed by ``obs_id``, newest ``sent_at`` winning.
 
     One run scores the whole feed and merges it with ``upsert_latest``; an
@@ -219,7 +219,7 @@ def scores_upsert_latest(spark: SparkSession, folder: str, model_id: int = 2, ta
     model = stored_model(spark, folder, model_id)
     target = target or work_path(spark, "latest-scores")
     scored = table(spark, folder, "observations").select(
-        "obs_id", "sent_at", "site_id", prediction_col(spark, model).alias("prediction")
+        "obs_id", "sent_at", "site_id", prediction_col(spark, model, scorer).alias("prediction")
     )
     upsert_latest(spark, scored, target, key="obs_id", order_col="sent_at")
     return read_current(spark, target)

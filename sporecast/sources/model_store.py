@@ -2,8 +2,9 @@
 
 A model is small next to the data it scores (a few hundred vocabulary entries
 and at most tens of thousands of nodes), so it is read once per job into a
-``TreeModel`` on the driver, checked against hard size bounds, and shipped to
-executors either inlined in a Spark expression or as one broadcast value.
+``TreeModel`` on the driver and shipped to executors either inlined in a Spark
+expression or as one broadcast value. Spark's own bound on collected bytes,
+``spark.driver.maxResultSize``, applies: a larger model fails to load.
 
 Layouts:
 
@@ -23,10 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Hard bounds on what a job may collect to the driver as a model.
-MAX_VOCABULARY_ENTRIES = 1_000_000
-MAX_TREE_NODES = 5_000_000
-
 VOCABULARY_SCHEMA = T.StructType(
     [
         T.StructField("column_name", T.StringType()),
@@ -182,12 +179,9 @@ class TreeModel:
         return spark.createDataFrame([row], schema)
 
 
-def _bounded_collect(df: DataFrame, limit: int, what: str) -> list:
-    """At most ``limit`` rows as dicts, moved to the driver as Arrow batches."""
-    rows = df.limit(limit + 1).toArrow().to_pylist()
-    if len(rows) > limit:
-        raise ModelError(f"{what} has more than {limit} rows; too large to load as one model")
-    return rows
+def _collect(df: DataFrame) -> list[dict]:
+    """All rows as dicts, moved to the driver as Arrow batches."""
+    return df.toArrow().to_pylist()
 
 
 def load_model(
@@ -202,18 +196,10 @@ def load_model(
     if not params_rows:
         raise ModelError(f"model {model_id} has no parameter row")
     params = params_rows[0].asDict()
-    vocab_rows = _bounded_collect(
-        vocab_entries.where(F.col("model_id") == model_id).select(*VOCABULARY_SCHEMA.names),
-        MAX_VOCABULARY_ENTRIES,
-        "vocabulary",
-    )
+    vocab_rows = _collect(vocab_entries.where(F.col("model_id") == model_id).select(*VOCABULARY_SCHEMA.names))
     if not vocab_rows:
         raise ModelError(f"model {model_id} has no vocabulary")
-    node_rows = _bounded_collect(
-        tree_nodes.where(F.col("model_id") == model_id).select(*NODE_SCHEMA.names),
-        MAX_TREE_NODES,
-        "tree nodes",
-    )
+    node_rows = _collect(tree_nodes.where(F.col("model_id") == model_id).select(*NODE_SCHEMA.names))
     return _assemble(Vocabulary.from_rows(vocab_rows), node_rows, params, model_id, validate)
 
 
@@ -250,10 +236,8 @@ def write_model_tables(
 def read_model_folder(spark: SparkSession, folder: str, validate: bool = True) -> TreeModel:
     """Read a model written by ``save_model`` in one fresh read."""
     folder = folder.rstrip("/")
-    vocab_rows = _bounded_collect(
-        spark.read.parquet(f"{folder}/vocabulary"), MAX_VOCABULARY_ENTRIES, "vocabulary"
-    )
-    node_rows = _bounded_collect(spark.read.parquet(f"{folder}/nodes"), MAX_TREE_NODES, "tree nodes")
+    vocab_rows = _collect(spark.read.parquet(f"{folder}/vocabulary"))
+    node_rows = _collect(spark.read.parquet(f"{folder}/nodes"))
     params_rows = spark.read.parquet(f"{folder}/parameters").limit(2).collect()
     if len(params_rows) != 1:
         raise ModelError(f"{folder} must hold exactly one parameter row")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from brute import read
 from sporecast.columns import FEATURE_COLUMNS
 from sporecast.functions import onehot as enc
-from sporecast.functions.sql import register_onehot
+from sporecast.functions.sql import category_view, register_onehot
 from sporecast.operators.vocabulary import collect_vocabulary, fit_vocabulary, fit_vocabulary_first_seen
 from sporecast.plans import encoding_jobs
+from sporecast.sources.model_store import Vocabulary
 
 # Keys chosen to break naive quoting or splitting: quotes, commas, backslashes, accents, empty.
 KEYS = ["a", "it's", 'say "x"', "a,b", "back\\slash", "é", "", "A"]
@@ -30,13 +31,23 @@ def test_onehot_marks_only_the_rows_key(spark):
 def test_sql_onehot_matches_column_onehot(spark):
     register_onehot(spark)
     df = spark.createDataFrame([(i, v) for i, v in enumerate(VALUES)], "id int, v string")
-    df.createOrReplaceTempView("odd_values")
-    spark.createDataFrame([(KEYS,)], "keys array<string>").createOrReplaceTempView("odd_keys")
-    via_sql = spark.sql("SELECT id, onehot(v, keys) AS oh FROM odd_values CROSS JOIN odd_keys").collect()
+    category_view(df, Vocabulary(("v",), {"v": tuple(KEYS)}), "odd_values")
+    via_sql = spark.sql("SELECT id, onehot(v) AS oh FROM odd_values").collect()
     via_col = df.select("id", enc.onehot("v", KEYS).alias("oh")).collect()
     assert sorted(via_sql) == sorted(via_col)
 
 
+def test_sql_strict_onehot_rejects_null_and_unlisted(spark):
+    register_onehot(spark)
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(VALUES)], "id int, v string")
+    category_view(df, Vocabulary(("v",), {"v": tuple(KEYS)}), "odd_values")
+    listed = spark.sql(f"SELECT onehot_strict(v) AS oh FROM odd_values WHERE id < {len(KEYS)}").collect()
+    assert [[e["value"] for e in r["oh"]].index(True) for r in listed] == list(range(len(KEYS)))
+    for i in range(len(KEYS), len(VALUES)):
+        with pytest.raises(Exception, match="invalid category"):
+            spark.sql(f"SELECT onehot_strict(v) FROM odd_values WHERE id = {i}").collect()
+
+
 def test_strict_onehot_rejects_null_and_unlisted(spark):
     ok = spark.createDataFrame([("a",), ("é",)], "v string").select(enc.onehot_strict("v", KEYS)).collect()
     assert len(ok) == 2

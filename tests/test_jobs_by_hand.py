@@ -77,6 +77,55 @@ def test_unseen_values_are_those_missing_from_a_vocabulary(spark, tiny, features
     assert {(r["model_id"], r["column_name"], r["value"]): r["rows"] for r in found} == want
 
 
+def test_strict_encoding_fails_and_leaves_the_rejected_cells(spark, tiny):
+    keys = {(v["column_name"], v["key"]) for v in rows_of(tiny, "vocab_entries") if v["model_id"] == 2}
+    want = {
+        (o["obs_id"], o["sent_at"], c, o[c], "null" if o[c] is None else "unseen")
+        for o in rows_of(tiny, "observations")
+        for c in FEATURE_COLUMNS
+        if (c, o[c]) not in keys
+    }
+    rejects = work_path(spark, "rejects")
+    with pytest.raises(encoding_jobs.InvalidCategories):
+        encoding_jobs.strict_encode_observations(spark, tiny, rejects=rejects)
+    for found in (spark.read.parquet(rejects), encoding_jobs.invalid_category_rows(spark, tiny)):
+        rows = [tuple(r) for r in found.collect()]
+        assert len(rows) == len(want) and set(rows) == want
+
+
+def test_matrix_jobs_place_every_feature(spark, tiny, current):
+    entries = sorted((v for v in rows_of(tiny, "vocab_entries") if v["model_id"] == 2), key=lambda v: v["feature"])
+    vector = lambda row: [row[v["column_name"]] == v["key"] for v in entries]
+    specimens = {(s["specimen_id"], s["recorded_at"]): s for s in rows_of(tiny, "specimens")}
+    for job, column in ((encoding_jobs.feature_matrix, "features"), (encoding_jobs.assemble_dense, "dense")):
+        found = job(spark, tiny).collect()
+        assert len(found) == len(rows_of(tiny, "specimens"))
+        assert all(r[column] == vector(specimens[(r["specimen_id"], r["recorded_at"])]) for r in found)
+    labels = {"e": 1.0, "p": 0.0}
+    found = {r["specimen_id"]: (r["features"], r["label"]) for r in encoding_jobs.labeled_matrix(spark, tiny).collect()}
+    assert found == {i: (vector(s), labels[s["class"]]) for i, s in current.items() if s["class"] in labels}
+    wanted = {c["specimen_id"] for c in rows_of(tiny, "spot_checks")} & set(current)
+    found = {r["specimen_id"]: r["features"] for r in encoding_jobs.matrix_slice(spark, tiny).collect()}
+    assert found == {i: vector(current[i]) for i in wanted}
+    shapes = {(r["model_id"], r["rows"], r["width"]) for r in encoding_jobs.matrix_shape(spark, tiny).collect()}
+    assert (2, len(rows_of(tiny, "specimens")), len(entries)) in shapes
+    names = {(r["model_id"], r["feature"]): r["name"] for r in encoding_jobs.feature_names(spark, tiny).collect()}
+    assert all(names[(2, v["feature"])] == f"{v['column_name']}={v['key']}" for v in entries)
+
+
+def test_grouped_feature_rows_count_specimens(spark, tiny, current):
+    number = {(v["column_name"], v["key"]): v["feature"] for v in rows_of(tiny, "vocab_entries") if v["model_id"] == 2}
+    want: dict[tuple, list[int]] = {}
+    for s in current.values():
+        if s["class"] in ("e", "p"):
+            active = tuple(number[(c, s[c])] for c in FEATURE_COLUMNS if (c, s[c]) in number)
+            group = want.setdefault(active, [0, 0])
+            group[0] += 1
+            group[1] += s["class"] == "e"
+    found = encoding_jobs.distinct_feature_rows(spark, tiny).collect()
+    assert {tuple(r["active"]): [r["n"], r["positives"]] for r in found} == want and len(found) == len(want)
+
+
 def test_vocabulary_diff_is_symmetric(spark, tiny):
     there, back = (encoding_jobs.model_vocabulary_diff(spark, tiny, *ids).collect() for ids in ((4, 2), (2, 4)))
     swap = {"added": "removed", "removed": "added", "recoded": "recoded"}

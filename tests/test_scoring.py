@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from brute import margin, probability, read, stored_model
 from sporecast.functions import scoring
 from sporecast.plans import common, scoring_jobs
+from sporecast.sources.model_store import Node, TreeModel, Vocabulary
 
 
 def _close(a: float, b: float, tol: float = 1e-5) -> bool:
@@ -40,21 +41,42 @@ def test_scores_match_tree_walk(spark, tiny, job, table, key, model_id, column):
         assert _close(r[column], expected[tuple(r[k] for k in key)])
 
 
-def test_expression_and_arrow_scorers_agree(spark, tiny):
+def test_inline_and_batched_scorers_agree(spark, tiny):
     obs = common.distinct_obs(spark, tiny)
-    for model_id in common.model_ids(spark, tiny):
+    for model_id in (1, 2, 4):
         model = common.stored_model(spark, tiny, model_id)
-        if scoring.split_count(model) > scoring.EXPRESSION_SPLIT_LIMIT:
-            continue
-        rows = obs.select(
-            "obs_id",
-            "sent_at",
-            scoring.expression_margin(model).alias("inline"),
-            scoring.arrow_margin(spark, model).alias("batched"),
-        ).collect()
+        inline, batched = (scoring.margin(spark, model, scorer=s) for s in ("inline", "batched"))
+        rows = obs.select(inline.alias("inline"), batched.alias("batched")).collect()
         assert rows
         for r in rows:
             assert _close(r["inline"], r["batched"], 1e-9)
+    with pytest.raises(ValueError, match="unknown scorer"):
+        scoring.margin(spark, model, scorer="other")
+
+
+def test_lopsided_trees_are_shipped_by_their_stored_nodes(spark):
+    """A chain of 60 splits has node numbers near 2**60 but only 121 nodes."""
+    keys = tuple(f"k{i}" for i in range(60))
+    nodes, n = {}, 0
+    for i in range(60):
+        nodes[n] = Node(i, None, 1.0)
+        nodes[2 * n + 2] = Node(None, float(i))
+        n = 2 * n + 1
+    nodes[n] = Node(None, -1.0)
+    model = TreeModel(Vocabulary(("c",), {"c": keys}), (nodes,), {"base_margin": 0.5})
+    model.validate()
+    df = spark.createDataFrame([(k,) for k in keys] + [(None,), ("other",)], "c string")
+    found = {r["c"]: r["m"] for r in df.select("c", scoring.margin(spark, model).alias("m")).collect()}
+    assert found == {k: i + 0.5 for i, k in enumerate(keys)} | {None: -0.5, "other": -0.5}
+
+
+@pytest.mark.parametrize("model_id", [2, 3])
+def test_sql_scores_models_of_any_size(spark, tiny, model_id):
+    expected = _expected_by_key(tiny, "observations", ("obs_id", "sent_at"), model_id)
+    found = scoring_jobs.predict_sql(spark, tiny, model_id, "batched").collect()
+    assert {(r["obs_id"], r["sent_at"]) for r in found} == set(expected)
+    for r in found:
+        assert _close(r["prediction"], expected[(r["obs_id"], r["sent_at"])])
 
 
 def test_sql_scoring_matches_column_scoring(spark, tiny):
