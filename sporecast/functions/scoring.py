@@ -17,7 +17,7 @@ logistic link and returns a float like the stored models' predictions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,7 +31,7 @@ from sporecast.sources.model_store import TreeModel
 def _tree_expression(nodes, indicator: Callable[[int], Column], n: int = 0) -> Column:
     node = nodes[n]
     if node.feature is None:
-        return F.lit(float(node.leaf))
+        return F.lit(node.score)
     return F.when(indicator(node.feature), _tree_expression(nodes, indicator, 2 * n + 2)).otherwise(
         _tree_expression(nodes, indicator, 2 * n + 1)
     )
@@ -58,8 +58,8 @@ def expression_margin(model: TreeModel, indicator: Callable[[int], Column] | Non
     return total
 
 
-def _shippable(model: TreeModel) -> dict:
-    """The trees as flat arrays with one entry per stored node, whatever the trees' shapes.
+def shippable(model: TreeModel) -> dict:
+    """The trees as flat arrays with one entry per stored node, in the order of ``nodes_rows``, and the category lookups.
 
     A leaf tests the extra feature ``width``, which is always 0, and leads to itself.
     """
@@ -70,12 +70,14 @@ def _shippable(model: TreeModel) -> dict:
         for n, nd in sorted(nodes.items()):
             split = nd.feature is not None
             feature.append(nd.feature if split else width)
-            leaf.append(0.0 if split else nd.leaf)
+            leaf.append(0.0 if split else nd.score)
             when_0.append(place[2 * n + 1] if split else place[n])
             when_1.append(place[2 * n + 2] if split else place[n])
         roots.append(place[0])
         depths.append((max(nodes) + 1).bit_length() - 1)
+    vocab = model.vocabulary
     return {
+        "lookups": [(vocab.offsets[c], pd.Index(vocab.keys[c], dtype=object)) for c in vocab.columns],
         "feature": np.array(feature, dtype=np.int64),
         "leaf": np.array(leaf, dtype=np.float64),
         "when_0": np.array(when_0, dtype=np.int64),
@@ -86,21 +88,60 @@ def _shippable(model: TreeModel) -> dict:
     }
 
 
-def _walk_trees(x: np.ndarray, model: dict) -> np.ndarray:
-    """Margins of 0/1 feature rows; the last column of ``x`` stands for no feature and is all false."""
-    rows = np.arange(len(x))
-    margin = np.full(len(x), model["base"], dtype=np.float64)
+def step(x: np.ndarray, model: dict, node: np.ndarray) -> np.ndarray:
+    """Each row's next node; rows at a leaf stay there."""
+    return np.where(x[np.arange(len(x)), model["feature"][node]], model["when_1"][node], model["when_0"][node])
+
+
+def reached_leaves(x: np.ndarray, model: dict) -> Iterator[np.ndarray]:
+    """Tree by tree, the leaf that each 0/1 row reaches; the last column of ``x`` stands for no feature and is all false."""
     for root, depth in model["trees"]:
         node = np.full(len(x), root)
         for _ in range(depth):
-            node = np.where(x[rows, model["feature"][node]], model["when_1"][node], model["when_0"][node])
+            node = step(x, model, node)
+        yield node
+
+
+def _walk_trees(x: np.ndarray, model: dict) -> np.ndarray:
+    margin = np.full(len(x), model["base"], dtype=np.float64)
+    for node in reached_leaves(x, model):
         margin += model["leaf"][node]
     return margin
 
 
+def feature_rows(values: pd.DataFrame, model: dict) -> np.ndarray:
+    """0/1 rows for category columns in the model's order, with the extra column that is all false."""
+    x = np.zeros((len(values), model["width"] + 1), dtype=bool)
+    for j, (offset, keys) in enumerate(model["lookups"]):
+        code = keys.get_indexer(values.iloc[:, j].astype(object))
+        known = np.flatnonzero(code >= 0)
+        x[known, offset + code[known]] = True
+    return x
+
+
+def active_rows(active: pd.Series, width: int) -> np.ndarray:
+    """The same rows from lists of active feature numbers."""
+    x = np.zeros((len(active), width + 1), dtype=bool)
+    if len(active):
+        x[np.repeat(np.arange(len(active)), active.map(len)), np.concatenate(active.to_numpy()).astype(np.int64)] = True
+    return x
+
+
+def active_scorer(spark: SparkSession, model: TreeModel):
+    """A function from a column of active feature lists to the margin."""
+    shipped = spark.sparkContext.broadcast(shippable(model))
+
+    @F.pandas_udf("double")
+    def tree_margin(active: pd.Series) -> pd.Series:
+        m = shipped.value
+        return pd.Series(_walk_trees(active_rows(active, m["width"]), m))
+
+    return tree_margin
+
+
 def vector_scorer(spark: SparkSession, model: TreeModel):
     """A function from a 0/1 vector column to its margin, for models of any size."""
-    shipped = spark.sparkContext.broadcast(_shippable(model))
+    shipped = spark.sparkContext.broadcast(shippable(model))
 
     @F.pandas_udf("double")
     def tree_margin(vectors: pd.Series) -> pd.Series:
@@ -117,18 +158,12 @@ def batched_margin(spark: SparkSession, model: TreeModel, columns: dict[str, str
     """The margin of raw category columns from the numpy scorer, for models and vocabularies of any size."""
     columns = columns or {}
     vocab = model.vocabulary
-    lookups = [(vocab.offsets[c], pd.Index(vocab.keys[c], dtype=object)) for c in vocab.columns]
-    shipped = spark.sparkContext.broadcast(_shippable(model) | {"lookups": lookups})
+    shipped = spark.sparkContext.broadcast(shippable(model))
 
     @F.pandas_udf("double")
     def tree_margin(values: pd.DataFrame) -> pd.Series:
         m = shipped.value
-        x = np.zeros((len(values), m["width"] + 1), dtype=bool)
-        for j, (offset, keys) in enumerate(m["lookups"]):
-            code = keys.get_indexer(values.iloc[:, j].astype(object))
-            known = np.flatnonzero(code >= 0)
-            x[known, offset + code[known]] = True
-        return pd.Series(_walk_trees(x, m))
+        return pd.Series(_walk_trees(feature_rows(values, m), m))
 
     return tree_margin(F.struct(*[F.col(columns.get(c, c)).alias(f"c{j}") for j, c in enumerate(vocab.columns)]))
 

@@ -74,7 +74,7 @@ def _keys_array(keys) -> str:
 def _tree_sql(nodes, arg_of, n: int = 0) -> str:
     node = nodes[n]
     if node.feature is None:
-        return f"CAST({float(node.leaf)!r} AS DOUBLE)"
+        return f"CAST({node.score!r} AS DOUBLE)"
     return (
         f"CASE WHEN {arg_of(node.feature)} THEN {_tree_sql(nodes, arg_of, 2 * n + 2)} "
         f"ELSE {_tree_sql(nodes, arg_of, 2 * n + 1)} END"

@@ -68,3 +68,9 @@ def latest_with_counts(
         F.sum("_rows").cast("int").alias(copies),
     )
     return latest_per_key(df, key, order_col).join(counts, key, "inner")
+
+
+def confirmed_observations(observations: DataFrame, confirmations: DataFrame) -> DataFrame:
+    """Each observation's latest version with its latest confirmed class, where that class is a clean label."""
+    truth = labelled(latest_per_key(confirmations, "obs_id", "confirmed_at")).select("obs_id", "confirmed_at", "label")
+    return latest_per_key(observations, "obs_id", "sent_at").join(truth, "obs_id")

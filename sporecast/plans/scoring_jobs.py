@@ -25,6 +25,7 @@ from sporecast.plans.common import (
     table,
 )
 from sporecast.session import work_path
+from sporecast.sources.upload_csv import data_lines, field, lines_of_files
 
 
 def readme_predict_query(spark: SparkSession, folder: str, model_id: int = 1, scorer: str = "inline") -> DataFrame:
@@ -205,6 +206,26 @@ def predict_sql(spark: SparkSession, folder: str, model_id: int = 2, scorer: str
     return spark.sql(_sql_scoring_query(model, "observations", ["obs_id", "sent_at"], "prediction"))
 
 
+def score_csv_files_sql(
+    spark: SparkSession, csv_path: str, model_folder: str, model_id: int = 3, output: str | None = None
+) -> DataFrame:
+    """Score CSV files in SQL with any stored model, and write the predictions as CSV files with a header.
+
+    Columns are found by each file's own header. Every data line with as many fields
+    as its header gives one row: ``file_name``, ``specimen_id`` as text, ``prediction``.
+    """
+    output = output or work_path(spark, "csv-predictions")
+    model = stored_model(spark, model_folder, model_id)
+    lines = data_lines(lines_of_files(spark, csv_path, work_path(spark, "csv-lines"))).where("n_fields = n_header")
+    names = ("specimen_id", *model.vocabulary.columns)
+    category_view(lines.select("file_name", *[field(n).alias(n) for n in names]), model.vocabulary, "uploads")
+    register_model_functions(spark, model)
+    scored = spark.sql(_sql_scoring_query(model, "uploads", ["file_name", "specimen_id"], "prediction"))
+    as_written = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    scored.write.mode("overwrite").options(**as_written).csv(output)
+    return spark.read.options(**as_written).schema("file_name string, specimen_id string, prediction float").csv(output)
+
+
 def scores_upsert_latest(
     spark: SparkSession, folder: str, model_id: int = 2, target: str | None = None, scorer: str = "inline"
 ) -> DataFrame:

@@ -126,10 +126,17 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class Node:
+    """A split on ``feature``, or a leaf if there is none."""
+
     feature: int | None
     leaf: float | None
     gain: float | None = None
 
+    @property
+    def score(self) -> float:
+        """What a row that ends here adds to its margin; a leaf without a value adds 0."""
+        return float(self.leaf or 0.0)
+
 
 @dataclass(frozen=True)
 class TreeModel:
@@ -160,8 +167,6 @@ class TreeModel:
                         raise ModelError(f"tree {t} node {n} splits on feature {node.feature} outside the vocabulary")
                     if 2 * n + 1 not in nodes or 2 * n + 2 not in nodes:
                         raise ModelError(f"tree {t} node {n} is missing a child")
-                elif node.leaf is None:
-                    raise ModelError(f"tree {t} node {n} has neither a split nor a leaf value")
 
     def nodes_rows(self) -> list[tuple]:
         return [

@@ -15,14 +15,14 @@ RocksDB state store provider keeps it off the JVM heap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sporecast.functions import scoring
 from sporecast.functions.onehot import is_listed
 from sporecast.sources.model_store import TreeModel
-from sporecast.streaming.sinks import keyed_latest_sink, keyed_replace_sink
+from sporecast.streaming.sinks import keyed_latest_sink, keyed_replace_sink, read_keyed
 
 OBSERVATION_KEY = ["obs_id", "sent_at"]
 HIGH_SCORE = 0.9
@@ -130,6 +130,29 @@ def upsert_latest_scores(
     return _start(writer, trigger or {"availableNow": True})
 
 
+def upsert_latest_confirmations(
+    stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep per ``obs_id`` its latest confirmed class in a keyed table."""
+    writer = (
+        stream.select("obs_id", "confirmed_at", "class")
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(keyed_latest_sink(target, "obs_id", "confirmed_at"))
+    )
+    return _start(writer, trigger or {"availableNow": True})
+
+
+def read_confirmed_scores(spark: SparkSession, scores: str, confirmations: str) -> DataFrame:
+    """Each observation's newest score beside its newest confirmed class, as far as both have arrived.
+
+    The arguments are the keyed tables of ``upsert_latest_scores`` and
+    ``upsert_latest_confirmations``. A row waits in its table, for any time, until its
+    partner arrives, and newer versions replace it there.
+    """
+    pairs = read_keyed(spark, scores).join(read_keyed(spark, confirmations), "obs_id")
+    return pairs.select("obs_id", "sent_at", "prediction", "confirmed_at", "class")
+
+
 def hourly_counts(
     stream: DataFrame, output: str, checkpoint: str, lateness: str = "1 hour", trigger: dict | None = None
 ) -> StreamingQuery:
