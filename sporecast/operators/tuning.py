@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sporecast.functions.scoring import active_rows, sigmoid
-from sporecast.operators.boosting import BoostingParams, best_splits, level_statistics
+from sporecast.operators.boosting import BoostingParams, best_splits, level_statistics, write_groups
 from sporecast.operators.vocabulary import with_active_features
 from sporecast.sources.model_store import Vocabulary
 
@@ -80,7 +80,7 @@ def cross_validate(
     """
     keep = rows.select(*vocab.columns, fold.cast("int").alias("fold"), F.col("label").cast("double").alias("_y"))
     grouped = with_active_features(keep, vocab).groupBy("active", "fold")
-    grouped.agg(F.count("*").alias("n"), F.sum("_y").cast("long").alias("positives")).write.parquet(f"{path}/groups")
+    write_groups(grouped.agg(F.count("*").alias("n"), F.sum("_y").cast("long").alias("positives")), f"{path}/groups")
     groups = spark.read.parquet(f"{path}/groups")
 
     first = settings[0]

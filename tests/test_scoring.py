@@ -126,3 +126,12 @@ def test_probability_is_float(spark, tiny):
     df = common.table(spark, tiny, "specimens").select(common.prediction_col(spark, model).alias("p"))
     assert dict(df.dtypes)["p"] == "float"
     assert df.where(F.col("p").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("scorer", ["inline", "batched"])
+def test_a_leaf_without_a_value_adds_nothing(spark, scorer):
+    tree = {0: Node(0, None), 1: Node(None, None), 2: Node(None, 0.5)}
+    model = TreeModel(Vocabulary(("shape",), {"shape": ("bell",)}), (tree,), {"base_margin": 0.25})
+    model.validate()
+    rows = spark.createDataFrame([("bell",), ("flat",), (None,)], "shape string")
+    assert [r[0] for r in rows.select(scoring.margin(spark, model, scorer=scorer)).collect()] == [0.75, 0.25, 0.25]
