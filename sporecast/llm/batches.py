@@ -27,16 +27,18 @@ def append_columns(
     df: DataFrame,
     column: str,
     added: T.StructType,
-    make: Callable[[pa.Array], dict[str, pa.Array]],
+    make: Callable[..., dict[str, pa.Array]],
     keep_text: bool = True,
+    beside: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Add the columns that ``make`` derives from each text of ``column``.
+    """Add the columns that ``make`` derives from each text of ``column`` and the values ``beside`` it.
 
     Rows stay in their partition. An existing column that has the name of an
     added one (in any case) is replaced; the text itself goes if ``keep_text``
     is false.
     """
     text = next(i for i, f in enumerate(df.schema) if f.name.lower() == column.lower())
+    others = [next(i for i, f in enumerate(df.schema) if f.name.lower() == name.lower()) for name in beside]
     taken = {f.name.lower() for f in added}
     kept = [i for i, f in enumerate(df.schema) if f.name.lower() not in taken and (keep_text or i != text)]
     plain = df.toDF(*[f"_{i}" for i in range(len(df.columns))])
@@ -47,7 +49,7 @@ def append_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, f"_{text}"):
-            new = make(batch.column(text))
+            new = make(batch.column(text), *(batch.column(i) for i in others))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(i) for i in kept), *(new[f.name] for f in added)], names=inner.names
             )

@@ -1,20 +1,20 @@
-"""Toxicity scores from two Kneser-Ney character models, one per class.
-
-One model is fitted to toxic documents and one to ordinary ones. Both are
-interpolated Kneser-Ney models over four-character sequences with their own
-top-order counts; all lower orders are continuation counts that the two share,
-so a sequence that is rare in either class falls back to the same probability
-in both and is no evidence. A document's evidence is the sum of its
-log-likelihood ratios above a noise floor, divided by its length, and a logistic
-curve turns it into a score.
-
-Characters are reduced to 32 symbols (separators and punctuation, the letters
-a-z in either case, and classes of other bytes), which bounds a model to 2**20
-numbers at any corpus size.
-
-A null or empty text has no evidence and gets the lowest score. Labels that
-are null are ignored; without labels of both classes every score is the share
-of toxic labels.
+"""Toxicity scores from two language models per language, one of each class.
+
+The models are fitted to toxic and to ordinary documents. Their units are words,
+in pieces of up to six bytes so that inflected forms share a beginning. A unit's
+rate in a class is smoothed towards its rate in both, so a rare one says little.
+A document's evidence is the sum of its units' log-likelihood ratios, for and
+against, over its length, and a logistic curve turns it into a score. Comparing
+within a language keeps the share of toxic texts in each language out of the
+evidence. Languages without labels of both classes, and tables without a
+``lang`` column, are scored by the models of all languages together.
+
+Letters are compared in lower case within a-z, all other letters as they are;
+ASCII digits, punctuation and separators only end words. The number of different
+units levels off as text grows.
+
+A null or empty text has no evidence. Labels that are null are ignored; without
+labels of both classes every score is the share of toxic labels.
 """
 
 from __future__ import annotations
@@ -30,112 +30,126 @@ from pyspark.sql import types as T
 
 from sporecast.llm.batches import append_columns, id_remainder, small_batches
 from sporecast.llm.words import row_slices, text_buffers
-from sporecast.session import delete_path, work_path
 from sporecast.sources.tables import read_table
 
-ORDER = 4
-SYMBOLS = 32
-SIZE = SYMBOLS**ORDER
-DISCOUNT = 0.75
-NOISE_FLOOR = 2.5
+UNIT_BYTES = 6
+PRIOR = 30.0
+PRIOR_LENGTH = 200
 MAX_LABELLED = 20_000
 FOLDS = 3
-EVIDENCE_UNIT = 1e-3
+ALL_LANGUAGES = None
 
-_SYMBOL = np.zeros(256, np.int32)
-_SYMBOL[65:91] = _SYMBOL[97:123] = np.arange(1, 27)
-_SYMBOL[128:192] = 28 + np.arange(64) % 4
-_SYMBOL[192:] = 27
+_LETTER = np.zeros(256, np.int64)
+_LETTER[65:91] = _LETTER[97:123] = np.arange(97, 123)
+_LETTER[128:] = np.arange(128, 256)
+
+Ratios = dict[str | None, tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-likelihood ratio of every character sequence, and the logistic curve over the evidence."""
+    """Units and their log-likelihood ratios by language, and the logistic curve over the evidence."""
 
-    ratio: np.ndarray
+    ratios: Ratios
     slope: float
     intercept: float
 
     def score(self, evidence: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.intercept + self.slope * np.log(evidence + EVIDENCE_UNIT))))
+        return 1 / (1 + np.exp(-(self.intercept + self.slope * evidence)))
 
 
-def text_sequences(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Per slice of rows: the first row, the code of every sequence, and where each row's codes begin.
+def text_units(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per slice of rows: the code of every unit, and the row it is in.
 
-    Runs of separators count as one; a row is padded with separators so that
-    sequences never reach into the next row.
+    A code holds the unit's bytes, and in its lowest bit whether it continues a word.
     """
     at, raw = text_buffers(column)
     for first, last in row_slices(at):
-        data = _SYMBOL[raw[at[first] : at[last]]]
-        begins = at[first : last + 1] - at[first]
-        gap = data == 0
-        repeated = np.zeros(len(data), bool)
-        repeated[1:] = gap[1:] & gap[:-1]
-        kept = np.flatnonzero(~repeated)
-        row_from = np.searchsorted(kept, begins)
-        pad = (ORDER - 1) * np.arange(1, last - first + 1)
-        padded = np.zeros(len(kept) + (ORDER - 1) * (last - first + 1), np.int32)
-        row_of = np.repeat(np.arange(last - first), np.diff(row_from))
-        padded[np.arange(len(kept)) + pad[row_of]] = data[kept]
-        codes = np.zeros(len(padded) - ORDER + 1, np.int32)
-        for i in range(ORDER):
-            codes = (codes << 5) | padded[i : i + len(codes)]
-        yield first, codes, row_from + (ORDER - 1) * np.arange(last - first + 1)
-
-
-def evidence(column: pa.Array, ratio: np.ndarray) -> np.ndarray:
-    """Length-normalised log-likelihood ratio of each text, counting sequences above the noise floor."""
-    out = np.zeros(len(column))
-    for first, codes, begins in text_sequences(column):
-        values = ratio[codes]
-        total = np.concatenate([[0.0], np.cumsum(np.where(values > NOISE_FLOOR, values, 0), dtype=np.float64)])
-        ends = np.minimum(begins, len(codes))
-        out[first : first + len(begins) - 1] = np.diff(total[ends]) / np.maximum(np.diff(begins), 1)
-    return np.maximum(out, 0)
-
-
-def _sequence_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2 * FOLDS, SIZE), np.int32)
+        data = _LETTER[raw[at[first] : at[last]]]
+        row_from = at[first : last + 1] - at[first]
+        begins = data > 0
+        begins[1:] &= data[:-1] == 0
+        edges = row_from[:-1][row_from[:-1] < len(data)]
+        begins[edges] = data[edges] > 0
+        letters = np.flatnonzero(data)
+        word = np.searchsorted(letters, np.flatnonzero(begins))
+        place = np.arange(len(letters)) - np.repeat(word, np.diff(np.r_[word, len(letters)]))
+        start = np.flatnonzero(place % UNIT_BYTES == 0)
+        size = np.diff(np.r_[start, len(letters)])
+        codes = np.zeros(len(start), np.int64)
+        for i in range(UNIT_BYTES):
+            longer = np.flatnonzero(size > i)
+            codes[longer] = codes[longer] << 8 | data[letters[start[longer]] + i]
+        rows = first + np.searchsorted(row_from, letters[start], side="right") - 1
+        yield codes << 1 | (place[start] > 0), rows
+
+
+def language_groups(column: pa.Array | None, n: int) -> tuple[list[str], np.ndarray]:
+    """The languages of ``n`` rows and each row's place among them; a null one is an empty name."""
+    if column is None:
+        return [""], np.zeros(n, np.int64)
+    found = column.cast(pa.string()).fill_null("").dictionary_encode()
+    return found.dictionary.to_pylist(), found.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def evidence(column: pa.Array, languages: pa.Array | None, ratios: Ratios) -> np.ndarray:
+    """Log-likelihood ratio of each text over its length, to which a fixed number of neutral units is added."""
+    names, group = language_groups(languages, len(column))
+    total, length = np.zeros(len(column)), np.zeros(len(column))
+    for codes, rows in text_units(column):
+        length += np.bincount(rows, minlength=len(column))
+        for g in np.unique(group[rows]):
+            units, ratio = ratios.get(names[g], ratios[ALL_LANGUAGES])
+            if len(units):
+                own = np.flatnonzero(group[rows] == g)
+                at = np.minimum(np.searchsorted(units, codes[own]), len(units) - 1)
+                values = np.where(units[at] == codes[own], ratio[at], 0)
+                total += np.bincount(rows[own], values, len(column))
+    return total / (length + PRIOR_LENGTH)
+
+
+def _unit_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text"):
-        group = batch.column(1).to_numpy(zero_copy_only=False)
-        for first, codes, begins in text_sequences(batch.column(0)):
-            ends = np.minimum(begins, len(codes))
-            group_of = np.repeat(group[first : first + len(begins) - 1], np.diff(ends))
-            for g in np.unique(group_of):
-                counts[g] += np.bincount(codes[: len(group_of)][group_of == g], minlength=SIZE).astype(np.int32)
-    for g, row in enumerate(counts):
-        seen = np.flatnonzero(row)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(seen), g, np.int32)), pa.array(seen.astype(np.int32)), pa.array(row[seen].astype(np.int64))],
-            names=["part", "code", "n"],
-        )
-
-
-def kneser_ney(own: np.ndarray, shared: np.ndarray) -> np.ndarray:
-    """Probability of each sequence's last symbol after the others: own top order, shared lower orders."""
-    lower = np.full(SYMBOLS, 1 / SYMBOLS)
-    for order in range(1, ORDER + 1):
-        if order == ORDER:
-            n = own.astype(np.float64)
-        else:
-            n = (shared.reshape(-1, SYMBOLS**order) > 0).sum(axis=0).astype(np.float64)
-        n = n.reshape(-1, SYMBOLS)
-        backoff = np.tile(lower.reshape(-1, SYMBOLS), (len(n) * SYMBOLS // lower.size, 1))
-        total = n.sum(axis=1, keepdims=True)
-        types = (n > 0).sum(axis=1, keepdims=True)
-        known = (np.maximum(n - DISCOUNT, 0) + DISCOUNT * types * backoff) / np.maximum(total, 1)
-        lower = np.where(total > 0, known, backoff).ravel()
-    return lower
-
-
-def likelihood_ratio(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """Log-likelihood ratio of every sequence; zero everywhere if a class has no text."""
-    if not toxic.any() or not ordinary.any():
-        return np.zeros(SIZE, np.float32)
-    shared = toxic + ordinary
-    return np.log(kneser_ney(toxic, shared) / kneser_ney(ordinary, shared)).astype(np.float32)
+        names, language = language_groups(batch.column(1), len(batch))
+        group = language * 2 * FOLDS + batch.column(2).to_numpy(zero_copy_only=False)
+        for codes, rows in text_units(batch.column(0)):
+            for g in np.unique(group[rows]):
+                units, n = np.unique(codes[group[rows] == g], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([names[g // (2 * FOLDS)]] * len(units), pa.string()),
+                        pa.array(np.full(len(units), g % (2 * FOLDS), np.int32)),
+                        pa.array(units),
+                        pa.array(n.astype(np.int64)),
+                    ],
+                    names=["lang", "part", "unit", "n"],
+                )
+
+
+def likelihood_ratio(unit: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted units and the log ratio of their smoothed rates in the two classes; none if a class has no text."""
+    units, at = np.unique(unit, return_inverse=True)
+    counts = np.bincount(toxic * len(units) + at, n, 2 * len(units)).reshape(2, -1)
+    size = counts.sum(axis=1, keepdims=True)
+    if not size.all():
+        return np.zeros(0, np.int64), np.zeros(0, np.float32)
+    expected = size * counts.sum(axis=0) / size.sum()
+    ordinary, toxic_rate = np.log((counts + PRIOR) / (expected + PRIOR))
+    return units, (toxic_rate - ordinary).astype(np.float32)
+
+
+def language_ratios(counted: pa.Table, without_fold: int | None = None) -> Ratios:
+    """Ratios of every language with text of both classes, and of all languages together."""
+    names, language = language_groups(counted["lang"].combine_chunks(), len(counted))
+    part, unit, n = (counted[name].to_numpy() for name in ("part", "unit", "n"))
+    used = part // 2 != (-1 if without_fold is None else without_fold)
+    ratios = {ALL_LANGUAGES: likelihood_ratio(unit[used], part[used] % 2, n[used])}
+    for g, name in enumerate(names):
+        own = used & (language == g)
+        found = likelihood_ratio(unit[own], part[own] % 2, n[own])
+        if len(found[0]):
+            ratios[name] = found
+    return ratios
 
 
 def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -144,8 +158,8 @@ def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     flat = (0.0, float(np.log(base / (1 - base))))
     if len(set(y.tolist())) < 2:
         return flat
-    centre = x.mean()
-    design = np.stack([np.ones(len(x)), x - centre], axis=1)
+    centre, spread = x.mean(), x.std() or 1.0
+    design = np.stack([np.ones(len(x)), (x - centre) / spread], axis=1)
     weights, penalty = np.array([flat[1], 0.0]), np.diag([1e-6, 1e-2])
     for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
@@ -154,58 +168,51 @@ def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
         weights += np.clip(step, -1, 1)
         if np.abs(step).max() < 1e-8:
             break
-    return (float(weights[1]), float(weights[0] - weights[1] * centre)) if weights[1] > 0 else flat
+    slope = weights[1] / spread
+    return (float(slope), float(weights[0] - slope * centre)) if slope > 0 else flat
 
 
 def fit(spark: SparkSession, documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
-    """Fit both class models and the score curve.
+    """Fit the class models and the score curve.
 
     At most ``max_labelled`` labelled documents are used, those whose ids hash
     lowest. The curve is fitted on evidence from models that have not counted
     the document (three folds).
     """
-    chosen = (
-        labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
-        .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "toxic")
-        .limit(max_labelled)
+    usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select(
+        "doc_id", F.col("toxic").cast("int").alias("toxic")
     )
-    path = work_path(spark, "toxicity-sample")
+    chosen = usable.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_labelled)
+    language = F.col("lang").cast("string") if has_language(documents) else F.lit("")
+    texts = documents.select("doc_id", "text", language.alias("lang"))
     fold = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(FOLDS)).cast("int")
-    (
-        documents.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .select("text", (fold * 2 + F.col("toxic")).alias("part"))
-        .write.parquet(path)
-    )
-    sample = spark.read.parquet(path)
+    part = (fold * 2 + F.col("toxic")).alias("part")
     counted = (
-        sample.mapInArrow(_sequence_counts, "part int, code int, n long")
-        .groupBy("part", "code")
+        texts.join(F.broadcast(chosen), "doc_id")
+        .select("text", "lang", part)
+        .mapInArrow(_unit_counts, "lang string, part int, unit long, n long")
+        .groupBy("lang", "part", "unit")
         .agg(F.sum("n").alias("n"))
         .toArrow()
     )
-    counts = np.zeros((FOLDS, 2, SIZE), np.int64)
-    part = counted["part"].to_numpy()
-    counts[part // 2, part % 2, counted["code"].to_numpy()] = counted["n"].to_numpy()
-    total = counts.sum(axis=0)
-    unseen = spark.sparkContext.broadcast(
-        [likelihood_ratio(total[1] - own[1], total[0] - own[0]) for own in counts]
-    )
+    unseen = spark.sparkContext.broadcast([language_ratios(counted, fold) for fold in range(FOLDS)])
 
     def held_out_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            own = batch.column(1).to_numpy(zero_copy_only=False) // 2
-            found = np.stack([evidence(batch.column(0), ratio) for ratio in unseen.value])
+            own = batch.column(2).to_numpy(zero_copy_only=False) // 2
+            found = np.stack([evidence(batch.column(0), batch.column(1), ratios) for ratios in unseen.value])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(1), pa.array(found[own, np.arange(len(own))])], names=["part", "evidence"]
+                [batch.column(2), pa.array(found[own, np.arange(len(own))])], names=["part", "evidence"]
             )
 
+    sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "lang", part)
     found = sample.mapInArrow(held_out_evidence, "part int, evidence double").toArrow()
-    delete_path(spark, path)
-    x = np.log(found["evidence"].to_numpy() + EVIDENCE_UNIT)
-    slope, intercept = fit_curve(x, (found["part"].to_numpy() % 2).astype(float))
-    return ToxicityModel(likelihood_ratio(total[1], total[0]), slope, intercept)
+    slope, intercept = fit_curve(found["evidence"].to_numpy(), (found["part"].to_numpy() % 2).astype(float))
+    return ToxicityModel(language_ratios(counted), slope, intercept)
+
+
+def has_language(documents: DataFrame) -> bool:
+    return "lang" in (name.lower() for name in documents.columns)
 
 
 def score_documents(
@@ -214,12 +221,13 @@ def score_documents(
     """Add ``score`` (0 to 1) and ``predicted`` (1 if the score is at least 0.5)."""
     shared = spark.sparkContext.broadcast(model)
 
-    def make(text: pa.Array) -> dict[str, pa.Array]:
-        score = shared.value.score(evidence(text, shared.value.ratio))
+    def make(text: pa.Array, language: pa.Array | None = None) -> dict[str, pa.Array]:
+        score = shared.value.score(evidence(text, language, shared.value.ratios))
         return {"score": pa.array(score), "predicted": pa.array((score >= 0.5).astype(np.int32))}
 
     added = T.StructType([T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType())])
-    return append_columns(documents, "text", added, make, keep_text)
+    beside = ("lang",) if has_language(documents) else ()
+    return append_columns(documents, "text", added, make, keep_text, beside)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,7 +236,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = id_remainder("doc_id", 5) == 0
     labels = read_table(spark, folder, "labels").where(~held_out)
     model = fit(spark, documents, labels)
-    return score_documents(spark, documents.select("doc_id", "text"), model, keep_text=False).select(
+    return score_documents(spark, documents.select("doc_id", "text", "lang"), model, keep_text=False).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted"
     )
 
@@ -237,6 +245,9 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, labels: DataFrame) ->
     """Remove the documents that a model fitted on ``labels`` predicts to be toxic."""
     model = fit(spark, documents, labels)
     numbered = documents.toDF(*[f"c{i}_{name}" for i, name in enumerate(documents.columns)])
-    text = next(name for name in numbered.columns if name.split("_", 1)[1].lower() == "text")
-    scored = score_documents(spark, numbered.withColumnRenamed(text, "text"), model)
+    for wanted in ("lang", "text"):
+        place = next((i for i, name in enumerate(documents.columns) if name.lower() == wanted), None)
+        if place is not None:
+            numbered = numbered.withColumnRenamed(numbered.columns[place], wanted)
+    scored = score_documents(spark, numbered, model)
     return scored.where("predicted = 0").drop("score", "predicted").toDF(*documents.columns)

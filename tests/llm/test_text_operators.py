@@ -232,3 +232,14 @@ def test_toxic_documents_are_found(spark, documents, empty):
     no_labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int")
     assert toxicity.drop_toxic(spark, documents, no_labels).count() == documents.count()
     assert toxicity.drop_toxic(spark, empty, labels).count() == 0
+
+
+def test_toxic_words_may_differ_from_ordinary_ones_in_an_accent(spark):
+    """Made up for the test: 'gréd' marks toxic texts, 'gríd' ordinary ones, in one of two languages."""
+    rows = [
+        (i, invented(i, 60) + (" gréd" if i % 4 == 0 else " gríd") * 3 * (i % 2 == 0), "xx" if i % 2 else "yy", int(i % 4 == 0))
+        for i in range(800)
+    ]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    left = toxicity.drop_toxic(spark, table, table.where("doc_id < 600").select("doc_id", "toxic"))
+    assert {r.doc_id for r in left.collect()} == {i for i, _, _, toxic in rows if not toxic}
