@@ -175,9 +175,9 @@ def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def fit(spark: SparkSession, documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Fit the class models and the score curve.
 
-    At most ``max_labelled`` labelled documents are used, those whose ids hash
-    lowest. The curve is fitted on evidence from models that have not counted
-    the document (three folds).
+    The models count every labelled document. The curve, which has two parameters,
+    is fitted on at most ``max_labelled`` of them, those whose ids hash lowest, and
+    on evidence from models that have not counted the document (three folds).
     """
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select(
         "doc_id", F.col("toxic").cast("int").alias("toxic")
@@ -188,7 +188,7 @@ def fit(spark: SparkSession, documents: DataFrame, labels: DataFrame, max_labell
     fold = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(FOLDS)).cast("int")
     part = (fold * 2 + F.col("toxic")).alias("part")
     counted = (
-        texts.join(F.broadcast(chosen), "doc_id")
+        texts.join(usable, "doc_id")
         .select("text", "lang", part)
         .mapInArrow(_unit_counts, "lang string, part int, unit long, n long")
         .groupBy("lang", "part", "unit")

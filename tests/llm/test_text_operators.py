@@ -234,6 +234,14 @@ def test_toxic_documents_are_found(spark, documents, empty):
     assert toxicity.drop_toxic(spark, empty, labels).count() == 0
 
 
+def test_toxicity_models_count_every_labelled_document(spark):
+    """Made up for the test: one document in four is labelled toxic."""
+    rows = [(i, invented(i, 60), int(i % 4 == 0)) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    few, all_ = (toxicity.fit(spark, table, table, max_labelled=n).ratios[toxicity.ALL_LANGUAGES] for n in (40, 200))
+    assert np.array_equal(few[0], all_[0]) and np.array_equal(few[1], all_[1])
+
+
 def test_toxic_words_may_differ_from_ordinary_ones_in_an_accent(spark):
     """Made up for the test: 'gréd' marks toxic texts, 'gríd' ordinary ones, in one of two languages."""
     rows = [
