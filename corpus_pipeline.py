@@ -3,7 +3,8 @@
 Toxic documents go first, then all but one document of each near-duplicate
 group, then passages that an earlier document holds. What is left is mixed to
 the sources' target weights and encoded. Every stage takes and returns the
-columns of ``documents``; the last one adds the token ids. A stage's result is
+columns of ``documents``; mixing also numbers the copies of a document, so that
+encoding segments each one anew, and encoding puts the token ids in their place. A stage's result is
 written as Parquet before the next one starts, so a lost executor costs at most
 part of a stage.
 """
@@ -20,6 +21,8 @@ from sporecast.llm.toxicity import drop_toxic
 from sporecast.session import work_path
 from sporecast.sources.tables import read_table
 
+COPY = "copy_number"
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return drop_toxic(spark, docs, read_table(spark, sf_dir, "labels"))
@@ -34,11 +37,11 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return mix_documents(docs)
+    return mix_documents(docs, copy_column=COPY)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return encode_texts(spark, docs, vocabulary_bytes())
+    return encode_texts(spark, docs, vocabulary_bytes(), copy_column=COPY).drop(COPY)
 
 
 STAGES = [

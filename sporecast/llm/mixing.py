@@ -88,8 +88,17 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def mix_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: float = MAX_REPEATS) -> DataFrame:
-    """Emit every document as often as the mix takes it; the columns stay as they are."""
+def mix_documents(
+    documents: DataFrame,
+    weights: tuple[float, ...] = WEIGHTS,
+    max_repeats: float = MAX_REPEATS,
+    copy_column: str | None = None,
+) -> DataFrame:
+    """Emit every document as often as the mix takes it.
+
+    The columns stay as they are; ``copy_column``, if given, is added and numbers
+    each document's copies from 1.
+    """
     names = [f"c{i}" for i in range(len(documents.columns))]
     place = {name.lower(): i for i, name in reversed(list(enumerate(documents.columns)))}
     rows = documents.toDF(*names).select(
@@ -100,7 +109,7 @@ def mix_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, ma
     )
     repeated = plan_mix(rows, weights, max_repeats).where("copies > 0")
     return (
-        repeated.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-        .select("row.*")
-        .toDF(*documents.columns)
+        repeated.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"))
+        .select("row.*", *(["copy"] if copy_column else []))
+        .toDF(*documents.columns, *([copy_column] if copy_column else []))
     )

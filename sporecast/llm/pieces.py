@@ -4,11 +4,12 @@ A vocabulary file gives the pieces and their merge order. Texts are cut into
 segments that no piece reaches across: runs of spaces with the characters that
 follow, and line feeds. Each segment works through an agenda of neighbouring
 pairs that form a piece, best score first and leftmost among equals. With
-dropout, a candidate is skipped if a hash of the seed, the text's variant, the
-segment, the place and both pieces falls below the dropout rate. Segmentations
-therefore vary with the seed and between texts, reruns agree, and each of them
-decodes to the text. Equal segments of one variant are merged once per batch,
-all segments side by side; long ones use a heap.
+dropout, a candidate is skipped if a hash of the seed, the text, its copy number,
+the segment's position, the place and both pieces falls below the dropout rate.
+Every occurrence of a word is therefore segmented anew, also in repeated copies
+of a document; reruns agree, and each segmentation decodes to the text. All
+segments of a slice are merged side by side; long ones use a heap. Without
+dropout, equal segments are merged once per slice.
 
 Characters outside the vocabulary are spelled in bytes, as is a literal U+2581,
 which stands for a space inside pieces. A null text encodes to null, an empty
@@ -33,7 +34,6 @@ from sporecast.sources.tables import read_table
 
 SPACE = "▁"
 DROPOUT = 0.1
-VARIANTS = 4
 SEED = 17
 HEAP_LENGTH = 64
 NO_PAIR = np.int64(2**62)
@@ -42,10 +42,10 @@ NO_PAIR = np.int64(2**62)
 class PieceCoder:
     """Encoder and decoder over one SentencePiece vocabulary file of the BPE kind with byte pieces."""
 
-    def __init__(self, model: bytes, dropout: float = DROPOUT, seed: int = SEED, variants: int = VARIANTS):
+    def __init__(self, model: bytes, dropout: float = DROPOUT, seed: int = SEED):
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.dropout = np.uint64(min(int(dropout * 2**64), 2**64 - 1))
-        self.seed, self.variants = np.uint64(seed), np.uint64(variants if dropout else 1)
+        self.seed = np.uint64(seed)
         size = processor.get_piece_size()
         ids, scores, spelled = {}, {}, [b""] * size
         self.byte_id = np.zeros(256, np.int32)
@@ -198,15 +198,16 @@ class PieceCoder:
         segment = np.repeat(np.arange(len(counts)), counts)
         return out[kept], np.bincount(segment[kept], minlength=len(counts))
 
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, one after the other, and how many each text has."""
+    def encode(self, column: pa.Array, copies: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after the other, and how many each text has; ``copies`` numbers repeated texts."""
         at, raw = text_buffers(column)
-        found = [self._encode_rows(raw[at[a] : at[b]], np.diff(at[a : b + 1])) for a, b in row_slices(at)]
+        copies = np.zeros(len(column), np.uint64) if copies is None else copies.astype(np.uint64)
+        found = [self._encode_rows(raw[at[a] : at[b]], np.diff(at[a : b + 1]), copies[a:b]) for a, b in row_slices(at)]
         if not found:
             return np.zeros(0, np.int32), np.zeros(0, np.int64)
         return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
-    def _encode_rows(self, text: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_rows(self, text: np.ndarray, sizes: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Encode rows of ``sizes`` bytes, each behind one added space."""
         filled = sizes > 0
         if not filled.any():
@@ -226,9 +227,15 @@ class PieceCoder:
         row_segment = np.searchsorted(start, row_from)
         per_row = np.diff(np.r_[row_segment, len(start)])
         hashes = byte_hashes(data, start, length)
-        variant = mix(np.add.reduceat(hashes, row_segment) ^ self.seed) % self.variants
-        salt = mix(hashes ^ mix(np.repeat(variant, per_row) + self.seed))
-        _, first, same = np.unique(salt, return_index=True, return_inverse=True)
+        if self.dropout:
+            position = ranges(np.zeros(len(per_row), np.int64), per_row).astype(np.uint64)
+            salt = mix(hashes + mix(position + self.seed))
+            text_salt = mix(np.add.reduceat(salt, row_segment) + mix(copies[filled] + self.seed))
+            salt = mix(salt ^ np.repeat(text_salt, per_row))
+            first = same = np.arange(len(start))
+        else:
+            salt = hashes
+            _, first, same = np.unique(hashes, return_index=True, return_inverse=True)
         symbols, counts = self.symbols(data[ranges(start[first], length[first])], length[first])
         pieces, counts = self.merge(symbols, counts, salt[first])
         piece_from = np.cumsum(counts) - counts
@@ -259,11 +266,11 @@ def string_array(data: np.ndarray, sizes: np.ndarray, null: pa.Array | None = No
 _coders: dict[tuple, PieceCoder] = {}
 
 
-def worker_coder(model: bytes, dropout: float, seed: int, variants: int) -> PieceCoder:
+def worker_coder(model: bytes, dropout: float, seed: int) -> PieceCoder:
     """One coder per worker process and setting."""
-    key = (hash(model), dropout, seed, variants)
+    key = (hash(model), dropout, seed)
     if key not in _coders:
-        _coders[key] = PieceCoder(model, dropout, seed, variants)
+        _coders[key] = PieceCoder(model, dropout, seed)
     return _coders[key]
 
 
@@ -279,15 +286,18 @@ def encode_texts(
     model: bytes,
     dropout: float = DROPOUT,
     seed: int = SEED,
-    variants: int = VARIANTS,
     keep_text: bool = True,
+    copy_column: str | None = None,
 ) -> DataFrame:
-    """Add ``token_ids`` and ``round_trip`` (whether the ids decode to the text; null for a null text)."""
+    """Add ``token_ids`` and ``round_trip`` (whether the ids decode to the text; null for a null text).
+
+    ``copy_column`` names the column that numbers the copies of a repeated document.
+    """
     shared = spark.sparkContext.broadcast(model)
 
-    def make(text: pa.Array) -> dict[str, pa.Array]:
-        coder = worker_coder(shared.value, dropout, seed, variants)
-        ids, counts = coder.encode(text)
+    def make(text: pa.Array, copies: pa.Array | None = None) -> dict[str, pa.Array]:
+        coder = worker_coder(shared.value, dropout, seed)
+        ids, counts = coder.encode(text, None if copies is None else copies.to_numpy(zero_copy_only=False))
         data, sizes = coder.decode(ids, counts)
         null = text.is_null()
         tokens = lists(ids, counts)
@@ -298,7 +308,7 @@ def encode_texts(
     added = T.StructType(
         [T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("round_trip", T.BooleanType())]
     )
-    return append_columns(documents, "text", added, make, keep_text)
+    return append_columns(documents, "text", added, make, keep_text, (copy_column,) if copy_column else ())
 
 
 def decode_texts(spark: SparkSession, encoded: DataFrame, model: bytes) -> DataFrame:
@@ -307,7 +317,7 @@ def decode_texts(spark: SparkSession, encoded: DataFrame, model: bytes) -> DataF
     others = [f for f in encoded.schema if f.name not in ("token_ids", "text")]
 
     def run(batches):
-        coder = worker_coder(shared.value, 0.0, 0, 1)
+        coder = worker_coder(shared.value, 0.0, 0)
         for batch in batches:
             tokens = batch.column(0)
             counts = pc.list_value_length(tokens).fill_null(0).to_numpy(zero_copy_only=False)

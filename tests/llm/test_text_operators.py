@@ -220,6 +220,18 @@ def test_languages_are_told_apart(spark, documents, empty):
     assert {r.lang_pred for r in language.identify_languages(spark, documents, nothing).collect()} == {"und"}
 
 
+def test_every_occurrence_and_copy_draws_its_own_segmentation(spark):
+    """Made up for the test: one word many times over, in a document that is taken three times."""
+    model, text = pieces.vocabulary_bytes(), " ".join(["international"] * 200)
+    table = spark.createDataFrame([(1, text, "a"), (2, text * 50, "b")], "doc_id long, text string, source string")
+    mixed = mixing.mix_documents(table, copy_column="copy").where("doc_id = 1")
+    rows = pieces.encode_texts(spark, mixed, model, dropout=0.3, copy_column="copy").collect()
+    assert len({tuple(r.token_ids) for r in rows}) == 3 and all(r.round_trip for r in rows)
+    coder = pieces.PieceCoder(model, dropout=0.3)
+    spelled = [coder.spelled[coder.spelled_from[i] : coder.spelled_from[i] + coder.spelled_size[i]].tobytes() for i in rows[0].token_ids]
+    assert len(set("|".join(p.decode() for p in spelled).split(" "))) > 8
+
+
 def test_toxic_documents_are_found(spark, documents, empty):
     """Made up for the test: the word 'gravelhead' marks toxic texts."""
     alphabet = "abcdefghijklmnopqrstuvwxyz"
