@@ -5,8 +5,8 @@ reaches (start at node 0; at a split go to ``2n+2`` when its feature is 1,
 else ``2n+1``), summed tree by tree in tree order:
 
 * ``"batched"``, the default, works for models of any size: numpy looks up the
-  categories and walks the trees over Arrow batches, with the model shipped
-  once as a broadcast value.
+  categories that splits test and finds the leaves with bit masks over Arrow
+  batches, with the model shipped once as a broadcast value.
 * ``"inline"`` writes every tree as nested ``CASE WHEN`` over null-safe
   category tests. No Python worker runs and the plan stays one narrow,
   code-generated stage. It suits models of up to a few hundred split nodes.
@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from sporecast.functions.leaf_masks import LeafMasks, active_places, category_lookups, tested_features
 from sporecast.functions.onehot import is_key
 from sporecast.sources.model_store import TreeModel
 
@@ -61,29 +62,29 @@ def expression_margin(model: TreeModel, indicator: Callable[[int], Column] | Non
 def shippable(model: TreeModel) -> dict:
     """The trees as flat arrays with one entry per stored node, in the order of ``nodes_rows``, and the category lookups.
 
-    A leaf tests the extra feature ``width``, which is always 0, and leads to itself.
+    Features are places in ``tested``. A leaf tests one more, which is always 0, and leads to itself.
     """
-    width = model.vocabulary.width
+    tested = tested_features(model)
+    place_of = {f: i for i, f in enumerate(tested.tolist())}
     feature, leaf, when_0, when_1, roots, depths = [], [], [], [], [], []
     for nodes in model.trees:
         place = {n: len(feature) + i for i, n in enumerate(sorted(nodes))}
         for n, nd in sorted(nodes.items()):
             split = nd.feature is not None
-            feature.append(nd.feature if split else width)
+            feature.append(place_of[nd.feature] if split else len(tested))
             leaf.append(0.0 if split else nd.score)
             when_0.append(place[2 * n + 1] if split else place[n])
             when_1.append(place[2 * n + 2] if split else place[n])
         roots.append(place[0])
         depths.append((max(nodes) + 1).bit_length() - 1)
-    vocab = model.vocabulary
     return {
-        "lookups": [(vocab.offsets[c], pd.Index(vocab.keys[c], dtype=object)) for c in vocab.columns],
+        "lookups": category_lookups(model, tested),
         "feature": np.array(feature, dtype=np.int64),
         "leaf": np.array(leaf, dtype=np.float64),
         "when_0": np.array(when_0, dtype=np.int64),
         "when_1": np.array(when_1, dtype=np.int64),
         "trees": list(zip(roots, depths)),
-        "width": width,
+        "tested": tested,
         "base": model.base_margin,
     }
 
@@ -102,25 +103,17 @@ def reached_leaves(x: np.ndarray, model: dict) -> Iterator[np.ndarray]:
         yield node
 
 
-def _walk_trees(x: np.ndarray, model: dict) -> np.ndarray:
-    margin = np.full(len(x), model["base"], dtype=np.float64)
-    for node in reached_leaves(x, model):
-        margin += model["leaf"][node]
-    return margin
-
-
 def feature_rows(values: pd.DataFrame, model: dict) -> np.ndarray:
-    """0/1 rows for category columns in the model's order, with the extra column that is all false."""
-    x = np.zeros((len(values), model["width"] + 1), dtype=bool)
-    for j, (offset, keys) in enumerate(model["lookups"]):
-        code = keys.get_indexer(values.iloc[:, j].astype(object))
-        known = np.flatnonzero(code >= 0)
-        x[known, offset + code[known]] = True
+    """0/1 rows over the tested features for category columns in the model's order, with the extra column that is all false."""
+    x = np.zeros((len(values), len(model["tested"]) + 1), dtype=bool)
+    active = active_places(values, model["lookups"])
+    row, column = np.nonzero(active >= 0)
+    x[row, active[row, column]] = True
     return x
 
 
 def active_rows(active: pd.Series, width: int) -> np.ndarray:
-    """The same rows from lists of active feature numbers."""
+    """0/1 rows over ``width`` features from lists of active feature numbers, with one more column that is all false."""
     x = np.zeros((len(active), width + 1), dtype=bool)
     if len(active):
         x[np.repeat(np.arange(len(active)), active.map(len)), np.concatenate(active.to_numpy()).astype(np.int64)] = True
@@ -129,27 +122,27 @@ def active_rows(active: pd.Series, width: int) -> np.ndarray:
 
 def active_scorer(spark: SparkSession, model: TreeModel):
     """A function from a column of active feature lists to the margin."""
-    shipped = spark.sparkContext.broadcast(shippable(model))
+    shipped = spark.sparkContext.broadcast(LeafMasks(model))
 
     @F.pandas_udf("double")
     def tree_margin(active: pd.Series) -> pd.Series:
-        m = shipped.value
-        return pd.Series(_walk_trees(active_rows(active, m["width"]), m))
+        row = np.repeat(np.arange(len(active)), active.map(len))
+        features = np.concatenate([np.zeros(0, np.int64), *active.to_numpy()]).astype(np.int64)
+        return pd.Series(shipped.value.margins(shipped.value.places(row, features, len(active))))
 
     return tree_margin
 
 
 def vector_scorer(spark: SparkSession, model: TreeModel):
     """A function from a 0/1 vector column to its margin, for models of any size."""
-    shipped = spark.sparkContext.broadcast(shippable(model))
+    shipped = spark.sparkContext.broadcast(LeafMasks(model))
 
     @F.pandas_udf("double")
     def tree_margin(vectors: pd.Series) -> pd.Series:
-        m = shipped.value
-        x = np.zeros((len(vectors), m["width"] + 1), dtype=bool)
-        if len(vectors) and m["width"]:
-            x[:, : m["width"]] = np.stack(vectors.to_numpy()) == 1
-        return pd.Series(_walk_trees(x, m))
+        features = [np.flatnonzero(v == 1) for v in vectors]
+        row = np.repeat(np.arange(len(vectors)), [len(f) for f in features])
+        active = np.concatenate([np.zeros(0, np.int64), *features])
+        return pd.Series(shipped.value.margins(shipped.value.places(row, active, len(vectors))))
 
     return tree_margin
 
@@ -157,15 +150,14 @@ def vector_scorer(spark: SparkSession, model: TreeModel):
 def batched_margin(spark: SparkSession, model: TreeModel, columns: dict[str, str] | None = None) -> Column:
     """The margin of raw category columns from the numpy scorer, for models and vocabularies of any size."""
     columns = columns or {}
-    vocab = model.vocabulary
-    shipped = spark.sparkContext.broadcast(shippable(model))
+    shipped = spark.sparkContext.broadcast(LeafMasks(model))
 
     @F.pandas_udf("double")
     def tree_margin(values: pd.DataFrame) -> pd.Series:
-        m = shipped.value
-        return pd.Series(_walk_trees(feature_rows(values, m), m))
+        return pd.Series(shipped.value.margins(active_places(values, shipped.value.lookups)))
 
-    return tree_margin(F.struct(*[F.col(columns.get(c, c)).alias(f"c{j}") for j, c in enumerate(vocab.columns)]))
+    names = model.vocabulary.columns
+    return tree_margin(F.struct(*[F.col(columns.get(c, c)).alias(f"c{j}") for j, c in enumerate(names)]))
 
 
 def margin(

@@ -88,8 +88,8 @@ def column_contributions(spark: SparkSession, model: TreeModel, background: Data
     traffic = node_traffic(spark, background, model)
     mean = traffic.leaf_sum / np.maximum(traffic.rows, 1)
     arrays = shippable(model)
-    column = [pos for _, pos, *_ in model.vocabulary.entries()] + [0]
-    shipped = spark.sparkContext.broadcast(arrays | {"mean": mean, "column": np.array(column)})
+    column = np.array([pos for _, pos, *_ in model.vocabulary.entries()])
+    shipped = spark.sparkContext.broadcast(arrays | {"mean": mean, "column": np.r_[column[arrays["tested"]], 0]})
 
     @F.pandas_udf("array<double>")
     def contributions(values: pd.DataFrame) -> pd.Series:

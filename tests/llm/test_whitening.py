@@ -50,8 +50,8 @@ def test_whitened_rows(spark):
     covariance = np.cov(distinct.T, bias=True)
     values, directions = np.linalg.eigh(covariance)
     expected = np.abs((x - distinct.mean(axis=0)) @ directions[:, :1:-1] / np.sqrt(values[:1:-1]))
-    expected_rows = sorted((r[0], c + 1, round(expected[i, c], 6)) for i, r in enumerate(rows) for c in range(4))
-    assert sorted((r.vec_id, r.component, round(abs(r.whitened), 6)) for r in found) == pytest.approx(expected_rows)
+    expected_rows = sorted((r[0], c + 1, float(expected[i, c])) for i, r in enumerate(rows) for c in range(4))
+    assert np.allclose(sorted((r.vec_id, r.component, abs(r.whitened)) for r in found), expected_rows)
     assert error < 1e-9
     n, sums = len(distinct), distinct.sum(axis=0).astype(int)
     exact = {r[0]: int(((n * x[i].astype(int) - sums) ** 2).sum()) for i, r in enumerate(rows)}
