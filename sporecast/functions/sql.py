@@ -14,14 +14,26 @@ its OneHot list beside its value (``habitat.value`` is the raw text).
 
 The functions have SQL bodies, which the analyzer inlines. With the ``"inline"``
 scorer a query that uses them runs entirely in generated code; the default,
-``"batched"``, walks the trees in numpy and takes models of any size.
+``"batched"``, scores in numpy and takes models of any size.
+
+Two more functions work on any table as it stands:
+
+* ``onehot_text(class, keys)`` encodes a text column by an array of keys, such as
+  ``(SELECT array_sort(collect_set(class)) FROM specimens)``.
+* ``score_table(TABLE(specimens), 'specimen_id', ...)`` returns the named columns and
+  ``prediction``. It finds the model's columns by name, and Spark reads no others.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.udtf import AnalyzeArgument, AnalyzeResult, SelectedColumn
 
+from sporecast.functions.leaf_masks import LeafMasks, active_places
 from sporecast.functions.onehot import onehot
 from sporecast.functions.scoring import vector_scorer
 from sporecast.sources.model_store import TreeModel, Vocabulary
@@ -112,3 +124,54 @@ def register_model_functions(
                     THEN CAST(1.0D / (1.0D + exp(-({margin}))) AS FLOAT)
                     ELSE raise_error('predict: arguments do not match the model vocabulary') END"""
     )
+
+
+def register_onehot_text(spark: SparkSession) -> None:
+    """Register ``onehot_text(value, keys)`` for plain text columns; a null or unlisted value gives all entries false."""
+    spark.sql(
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION onehot_text(value STRING, keys ARRAY<STRING>)
+        RETURNS {ONEHOT_TYPE}
+        RETURN transform(keys, k -> named_struct('key', k, 'value', k <=> value))"""
+    )
+
+
+def register_table_scorer(spark: SparkSession, model: TreeModel, name: str = "score_table", batch_rows: int = 4096) -> None:
+    """Register the table function that scores a table by column names, with ``onehot_text``.
+
+    The names of columns to return follow the table as texts. Spark evaluates the
+    selection that ``analyze`` asks for, so a missing column is an error before any
+    row is read. Rows are scored in numpy, ``batch_rows`` at a time.
+    """
+    register_onehot_text(spark)
+    masks, columns = LeafMasks(model), model.vocabulary.columns
+
+    class ScoreTable:
+        def __init__(self):
+            self.rows = []
+
+        @staticmethod
+        def analyze(table: AnalyzeArgument, *kept: AnalyzeArgument) -> AnalyzeResult:
+            fields = {f.name.lower(): f for f in table.dataType.fields}
+            names = [k.value for k in kept]
+            missing = [c for c in (*names, *columns) if c.lower() not in fields]
+            if missing:
+                raise ValueError(f"{name}: the table has no column {', '.join(missing)}")
+            chosen = [SelectedColumn(sql_identifier(n), f"kept{i}") for i, n in enumerate(names)]
+            chosen += [SelectedColumn(f"CAST({sql_identifier(c)} AS STRING)", f"category{i}") for i, c in enumerate(columns)]
+            returned = [T.StructField(n, fields[n.lower()].dataType) for n in names]
+            return AnalyzeResult(T.StructType([*returned, T.StructField("prediction", T.FloatType())]), select=chosen)
+
+        def eval(self, row, *kept):
+            self.rows.append(tuple(row))
+            if len(self.rows) == batch_rows:
+                yield from self.terminate()
+
+        def terminate(self):
+            rows, self.rows = self.rows, []
+            if rows:
+                values = pd.DataFrame([r[len(r) - len(columns) :] for r in rows])
+                scores = 1.0 / (1.0 + np.exp(-masks.margins(active_places(values, masks.lookups))))
+                for r, score in zip(rows, scores.astype(np.float32).tolist()):
+                    yield (*r[: len(r) - len(columns)], score)
+
+    spark.udtf.register(name, F.udtf(ScoreTable))

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sporecast.session import work_path
 from sporecast.sources.model_store import Vocabulary
 
 
@@ -39,22 +40,34 @@ def unpivot_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     return df.select(*keep, cells).select(*keep, "cell.*")
 
 
-def _number(keys: DataFrame) -> DataFrame:
-    """Add ``feature`` = column offset + code to rows holding ``column_pos, code``."""
-    sizes = keys.groupBy("column_pos").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.orderBy("column_pos").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select("column_pos", "_offset")
-    return (
-        keys.join(F.broadcast(offsets), "column_pos")
-        .withColumn("feature", (F.col("_offset") + F.col("code")).cast("int"))
-        .drop("_offset")
+def _ranked(keys: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``place``, a row's position by ``column_pos`` and ``order``, and ``rank``, its position within its column.
+
+    Both count from 0. Spark sorts the keys into ranges, one per task; a row's position is
+    its place in its range plus the rows of earlier ranges. The sorted keys are written
+    first, under the checkpoint folder, so that a range never changes between the steps.
+    """
+    path = work_path(keys.sparkSession, "vocabulary")
+    keys.orderBy("column_pos", *order).withColumn("_at", F.monotonically_increasing_id()).write.parquet(path)
+    # The id holds the number of the range above its lowest 33 bits and the place in the range in them.
+    in_range = keys.sparkSession.read.parquet(path).withColumns(
+        {"_range": F.shiftright("_at", 33), "_at": F.col("_at").bitwiseAND((1 << 33) - 1)}
+    )
+    earlier = F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    before = in_range.groupBy("_range").agg(F.count("*").alias("_n")).select("_range", F.coalesce(earlier, F.lit(0)).alias("_before"))
+    placed = in_range.join(F.broadcast(before), "_range").withColumn("place", F.col("_before") + F.col("_at"))
+    first = placed.groupBy("column_pos").agg(F.min("place").alias("_first"))
+    return placed.join(F.broadcast(first), "column_pos").withColumn("rank", F.col("place") - F.col("_first"))
+
+
+def _entries(ranked: DataFrame) -> DataFrame:
+    """Vocabulary rows of keys whose codes are their ranks; the features then are their places."""
+    return ranked.select(
+        "column_name",
+        F.col("column_pos").cast("int").alias("column_pos"),
+        F.col("value").alias("key"),
+        F.col("rank").cast("int").alias("code"),
+        F.col("place").cast("int").alias("feature"),
     )
 
 
@@ -69,17 +82,7 @@ def fit_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .select("column_pos", "column_name", "value")
         .distinct()
     )
-    coded = distinct.withColumn(
-        "code",
-        (F.row_number().over(Window.partitionBy("column_pos").orderBy("value")) - 1).cast("int"),
-    )
-    return _number(coded).select(
-        "column_name",
-        F.col("column_pos").cast("int").alias("column_pos"),
-        F.col("value").alias("key"),
-        "code",
-        "feature",
-    )
+    return _entries(_ranked(distinct, ["value"]))
 
 
 def fit_vocabulary_first_seen(
@@ -98,19 +101,7 @@ def fit_vocabulary_first_seen(
     for earlier, column in zip(order_by, order_by[1:]):
         known.append(earlier)
         first = cells.join(first, known, "left_semi").groupBy(*known).agg(F.min(column).alias(column))
-    coded = first.withColumn(
-        "code",
-        (
-            F.row_number().over(Window.partitionBy("column_pos").orderBy(*order_by, "value")) - 1
-        ).cast("int"),
-    )
-    return _number(coded).select(
-        "column_name",
-        F.col("column_pos").cast("int").alias("column_pos"),
-        F.col("value").alias("key"),
-        "code",
-        "feature",
-    )
+    return _entries(_ranked(first, [*order_by, "value"]))
 
 
 def collect_vocabulary(vocab_df: DataFrame, columns: Sequence[str] | None = None) -> Vocabulary:
@@ -158,20 +149,20 @@ def merge_new_categories(stored: DataFrame, data: DataFrame) -> DataFrame:
     existing = stored.select("column_name", "column_pos", "key", "code")
     new = seen.join(existing.select("column_name", "key"), ["column_name", "key"], "left_anti")
     last = existing.groupBy("column_name", "column_pos").agg(F.max("code").alias("_last"))
-    appended = (
-        new.join(F.broadcast(last), "column_name")
-        .withColumn(
-            "code",
-            (
-                F.col("_last")
-                + F.row_number().over(Window.partitionBy("column_name").orderBy("key"))
-            ).cast("int"),
-        )
-        .select("column_name", "column_pos", "key", "code", F.lit(True).alias("added"))
+    appended = _ranked(new.join(F.broadcast(last), "column_name"), ["key"]).select(
+        "column_name", "column_pos", "key", (F.col("_last") + 1 + F.col("rank")).cast("int").alias("code"), F.lit(True).alias("added")
     )
     merged = existing.withColumn("added", F.lit(False)).unionByName(appended)
-    return _number(merged).select(
-        "column_name", "key", F.col("column_pos").cast("int").alias("column_pos"), "code", "feature", "added"
+    sizes = merged.groupBy("column_pos").agg(F.count("*").alias("_n"))
+    earlier = F.sum("_n").over(Window.orderBy("column_pos").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("column_pos", F.coalesce(earlier, F.lit(0)).alias("_offset"))
+    return merged.join(F.broadcast(offsets), "column_pos").select(
+        "column_name",
+        "key",
+        F.col("column_pos").cast("int").alias("column_pos"),
+        "code",
+        (F.col("_offset") + F.col("code")).cast("int").alias("feature"),
+        "added",
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,12 @@ def model_ids(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(r["model_id"]) for r in rows)
 
 
+def next_model_id(spark: SparkSession, folder: str) -> int:
+    """An id above all that any of the three stored-model tables holds."""
+    ids = [table(spark, folder, name).select("model_id") for name in ("vocab_entries", "tree_nodes", "model_params")]
+    return int(reduce(DataFrame.union, ids).agg(F.max("model_id")).first()[0] or 0) + 1
+
+
 def current(spark: SparkSession, folder: str) -> DataFrame:
     return current_specimens(table(spark, folder, "specimens"))
 

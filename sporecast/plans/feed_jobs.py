@@ -8,22 +8,27 @@ the pairs to watch stored models, to train one further and to calibrate its scor
 from __future__ import annotations
 
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sporecast.functions import scoring
 from sporecast.operators import boosting
 from sporecast.operators.current import confirmed_observations, labelled, latest_per_key
 from sporecast.operators.metrics import exact_auc
-from sporecast.plans.common import model_ids, scored_by_models, stored_model, table
+from sporecast.plans.common import model_ids, next_model_id, scored_by_models, stored_model, table
 from sporecast.session import work_path
-from sporecast.sources.model_store import NODE_SCHEMA, save_stored_tables
+from sporecast.sources.model_store import NODE_SCHEMA, read_model_folder, save_model, save_stored_tables
 
 
 def confirmed(spark: SparkSession, folder: str) -> DataFrame:
     return confirmed_observations(table(spark, folder, "observations"), table(spark, folder, "confirmations"))
 
 
+def row_loss(label: Column, margin: Column) -> Column:
+    """The log loss of one row: ln(1 + e^-m) for a positive row, ln(1 + e^m) for a negative one."""
+    return F.log1p(F.exp(F.when(label == 1, -margin).otherwise(margin)))
+
+
 def monitor_models_on_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored model and month of sending: rows, positives, mean probability, log loss and AUC.
 
@@ -35,8 +40,7 @@ def monitor_models_on_feed(spark: SparkSession, folder: str) -> DataFrame:
     path = work_path(spark, "monitor")
     scored_by_models(spark, rows, models, ["month", "label"]).write.parquet(path)
     scored = spark.read.parquet(path).select(F.struct("model_id", "month").alias("part"), "label", "margin")
-    # ln(1 + e^-m) and ln(1 + e^m) are the losses of a positive and a negative row.
-    loss = F.log1p(F.exp(F.when(F.col("label") == 1, -F.col("margin")).otherwise(F.col("margin"))))
+    loss = row_loss(F.col("label"), F.col("margin"))
     measures = scored.groupBy("part").agg(
         F.count("*").alias("rows"), F.avg(scoring.sigmoid(F.col("margin"))).alias("mean_p"), F.avg(loss).alias("logloss")
     )
@@ -61,9 +65,9 @@ def update_model_from_feed(
     rows.write.mode("overwrite").parquet(f"{output}/rows")
     rows = spark.read.parquet(f"{output}/rows")
     model = boosting.train(spark, rows, old.vocabulary, params, state_path=f"{output}/training", start=old)
-    new_id = max(model_ids(spark, folder)) + 1
-    save_stored_tables(spark, model, new_id, f"model {model_id} updated from the feed", f"{output}/model")
-    nodes = spark.read.parquet(f"{output}/model/tree_nodes.parquet").where(F.col("tree") >= len(old.trees))
+    new_id = next_model_id(spark, folder)
+    stored = save_stored_tables(spark, model, new_id, f"model {model_id} updated from the feed", f"{output}/model")
+    nodes = spark.read.parquet(f"{stored}/tree_nodes.parquet").where(F.col("tree") >= len(old.trees))
     return nodes.select(*NODE_SCHEMA.names)
 
 
@@ -95,3 +99,24 @@ def calibrate_feed_scores(spark: SparkSession, folder: str, model_id: int = 3, o
         calibrated = fitted.transform(scores)
     spark.createDataFrame(corners, "x double, calibrated double").write.mode("overwrite").parquet(f"{output}/calibration")
     return calibrated.select("obs_id", "sent_at", scoring.probability(F.col("x")).alias("prediction"), "calibrated")
+
+
+def promote_live_model(spark: SparkSession, folder: str, live: str | None = None) -> DataFrame:
+    """Publish the stored model that predicts confirmed observations best, and score the whole feed with it.
+
+    The model with the lowest log loss wins, at 9 decimals, ties to the smaller id. Its
+    vocabulary, nodes and parameters replace those in the folder ``live`` together, and the
+    feed is scored with what is read back from there. Without a confirmed observation the
+    job fails and the live model stays.
+    """
+    live = live or work_path(spark, "live-model")
+    models = {m: stored_model(spark, folder, m) for m in model_ids(spark, folder)}
+    scored = scored_by_models(spark, confirmed(spark, folder), list(models.values()), ["label"])
+    losses = scored.groupBy("model_id").agg(F.avg(row_loss(F.col("label"), F.col("margin"))).alias("loss")).collect()
+    if not losses:
+        raise boosting.EmptyTrainingData("no observation has a confirmed class")
+    best = min(losses, key=lambda r: (round(r["loss"], 9), r["model_id"]))["model_id"]
+    save_model(spark, models[best], live)
+    newest = latest_per_key(table(spark, folder, "observations"), "obs_id", "sent_at")
+    prediction = scoring.probability(scoring.margin(spark, read_model_folder(spark, live)))
+    return newest.select("obs_id", "sent_at", F.lit(best).cast("long").alias("model_id"), prediction.alias("prediction"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sporecast.functions import scoring
 from sporecast.functions.onehot import invalid_count
-from sporecast.functions.sql import category_view, register_model_functions, sql_identifier
+from sporecast.functions.sql import category_view, register_model_functions, register_table_scorer, sql_identifier
 from sporecast.plans.common import (
     current,
     distinct_obs,
@@ -206,6 +206,21 @@ def predict_sql(spark: SparkSession, folder: str, model_id: int = 2, scorer: str
     return spark.sql(_sql_scoring_query(model, "observations", ["obs_id", "sent_at"], "prediction"))
 
 
+def score_plain_table_sql(spark: SparkSession, folder: str, model_id: int = 2) -> DataFrame:
+    """Encode the class and score every row of the specimen table in one SQL statement, without preparing the table.
+
+    ``class`` is encoded by its own distinct values, in code-point order.
+    """
+    table(spark, folder, "specimens").createOrReplaceTempView("specimens")
+    register_table_scorer(spark, stored_model(spark, folder, model_id))
+    return spark.sql(
+        """SELECT specimen_id, recorded_at,
+                  onehot_text(class, (SELECT array_sort(collect_set(class)) FROM specimens)) AS class,
+                  prediction
+           FROM score_table(TABLE(specimens), 'specimen_id', 'recorded_at', 'class')"""
+    )
+
+
 def score_csv_files_sql(
     spark: SparkSession, csv_path: str, model_folder: str, model_id: int = 3, output: str | None = None
 ) -> DataFrame:

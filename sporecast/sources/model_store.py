@@ -18,12 +18,18 @@ Layouts:
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sporecast.session import read_marker, write_marker
+
+#: The file that names the current version of published tables.
+CURRENT = "current"
+
 VOCABULARY_SCHEMA = T.StructType(
     [
         T.StructField("column_name", T.StringType()),
@@ -220,27 +226,42 @@ def _assemble(vocabulary, node_rows, params, model_id, validate) -> TreeModel:
     return model
 
 
-def save_model(spark: SparkSession, model: TreeModel, folder: str) -> None:
-    """Write ``vocabulary``, ``nodes`` and ``parameters`` tables, replacing any old copy."""
-    folder = folder.rstrip("/")
-    model.vocabulary.to_df(spark).coalesce(1).write.mode("overwrite").parquet(f"{folder}/vocabulary")
-    model.nodes_df(spark).coalesce(1).write.mode("overwrite").parquet(f"{folder}/nodes")
-    model.params_df(spark).coalesce(1).write.mode("overwrite").parquet(f"{folder}/parameters")
+def publish_tables(spark: SparkSession, folder: str, tables: dict[str, DataFrame]) -> str:
+    """Write the tables to a new version folder and, once all are complete, make it the current one.
+
+    Readers find the current version by one marker file, which is replaced in a single
+    step. They see all tables of the old version or all of the new one, and a writer that
+    stops halfway changes nothing for them. Older versions stay. Returns the new folder.
+    """
+    folder, version = folder.rstrip("/"), f"version-{uuid.uuid4().hex[:12]}"
+    for name, df in tables.items():
+        df.coalesce(1).write.parquet(f"{folder}/{version}/{name}")
+    write_marker(spark, f"{folder}/{CURRENT}", version)
+    return f"{folder}/{version}"
+
+
+def published_folder(spark: SparkSession, folder: str) -> str:
+    """The folder that holds the tables of the current version."""
+    version = read_marker(spark, f"{folder.rstrip('/')}/{CURRENT}")
+    if not version:
+        raise ModelError(f"{folder} holds no published model")
+    return f"{folder.rstrip('/')}/{version}"
+
+
+def save_model(spark: SparkSession, model: TreeModel, folder: str) -> str:
+    """Publish ``vocabulary``, ``nodes`` and ``parameters`` tables in place of an older model; return their folder."""
+    return write_model_tables(folder, model.vocabulary.to_df(spark), model.nodes_df(spark), model.params_df(spark))
 
 
-def write_model_tables(
-    folder: str, vocabulary: DataFrame, nodes: DataFrame, parameters: DataFrame
-) -> None:
-    """Write three model tables given as DataFrames (overwrite, never append)."""
-    folder = folder.rstrip("/")
-    vocabulary.coalesce(1).write.mode("overwrite").parquet(f"{folder}/vocabulary")
-    nodes.coalesce(1).write.mode("overwrite").parquet(f"{folder}/nodes")
-    parameters.coalesce(1).write.mode("overwrite").parquet(f"{folder}/parameters")
+def write_model_tables(folder: str, vocabulary: DataFrame, nodes: DataFrame, parameters: DataFrame) -> str:
+    """Publish three model tables given as DataFrames; return their folder."""
+    tables = {"vocabulary": vocabulary, "nodes": nodes, "parameters": parameters}
+    return publish_tables(vocabulary.sparkSession, folder, tables)
 
 
 def read_model_folder(spark: SparkSession, folder: str, validate: bool = True) -> TreeModel:
-    """Read a model written by ``save_model`` in one fresh read."""
-    folder = folder.rstrip("/")
+    """Read the current version of a model written by ``save_model`` in one fresh read."""
+    folder = published_folder(spark, folder)
     vocab_rows = _collect(spark.read.parquet(f"{folder}/vocabulary"))
     node_rows = _collect(spark.read.parquet(f"{folder}/nodes"))
     params_rows = spark.read.parquet(f"{folder}/parameters").limit(2).collect()
@@ -259,13 +280,12 @@ def save_stored_tables(
     folder: str,
     positive_class: str = "e",
     label_column: str = "class",
-) -> None:
-    """Write the model as ``vocab_entries``, ``tree_nodes`` and ``model_params`` under ``folder``.
+) -> str:
+    """Publish the model as ``vocab_entries``, ``tree_nodes`` and ``model_params``; return their folder.
 
     The tables use the stored-model layout (each row carries ``model_id``), so
     they can be appended to or read alongside the shared model tables.
     """
-    folder = folder.rstrip("/")
     mid = F.lit(model_id).cast("long").alias("model_id")
     vocab = model.vocabulary.to_df(spark).select(mid, *VOCABULARY_SCHEMA.names)
     nodes = model.nodes_df(spark).select(mid, *NODE_SCHEMA.names)
@@ -277,5 +297,5 @@ def save_stored_tables(
         F.lit(label_column).alias("label_column"),
         F.localtimestamp().alias("created_at"),
     )
-    for df, table_name in ((vocab, "vocab_entries"), (nodes, "tree_nodes"), (params, "model_params")):
-        df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{table_name}.parquet")
+    tables = {"vocab_entries": vocab, "tree_nodes": nodes, "model_params": params}
+    return publish_tables(spark, folder, {f"{table_name}.parquet": df for table_name, df in tables.items()})
