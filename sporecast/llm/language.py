@@ -54,6 +54,10 @@ def letter_sequences(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.nda
         data = _SYMBOL[raw[at[first] : at[last]]]
         before = np.r_[0, data[:-1]] if len(data) else data
         earlier = np.r_[0, before[:-1]] if len(data) else data
+        # A text starts afresh: its first letters have none before them.
+        starts = (at[first:last] - at[first])[np.diff(at[first : last + 1]) > 0]
+        before[starts] = earlier[starts] = 0
+        earlier[starts[starts + 1 < len(data)] + 1] = 0
         features = ((data * 31 + before) * 251 + earlier * 8191 + (earlier * data >> 3)) % FEATURES
         features[(data == 0) & (before == 0)] = -1
         yield first, features, at[first : last + 1] - at[first]

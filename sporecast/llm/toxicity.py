@@ -1,17 +1,21 @@
-"""Toxicity scores from two language models per language, one of each class.
+"""Toxicity scores from two Kneser-Ney language models, one of each class.
 
-The models are fitted to toxic and to ordinary documents. Their units are words,
-in pieces of up to six bytes so that inflected forms share a beginning. A unit's
-rate in a class is smoothed towards its rate in both, so a rare one says little.
-A document's evidence is the sum of its units' log-likelihood ratios, for and
-against, over its length, and a logistic curve turns it into a score. Comparing
-within a language keeps the share of toxic texts in each language out of the
-evidence. Languages without labels of both classes, and tables without a
-``lang`` column, are scored by the models of all languages together.
+The models' units are words, in pieces of up to four bytes so that inflected forms
+share a beginning; a piece also says whether it continues a word. A class gives a
+piece its own count less a discount, which takes nearly all of a small count and at
+most ten of a large one. What the discounts leave over is spread by backoff counts
+that both classes share: in how many texts a piece occurs, whatever
+their class. Rare expressions thus look alike to both models.
+
+A text is judged by the difference of its log-likelihoods under the two models, per
+piece. Each language has its own share of toxic texts, which shifts all its pieces
+alike, so a piece's difference is taken from the text's median piece. It counts
+against toxicity only up to a limit, as most of a toxic text is ordinary language. A
+logistic curve turns the mean into a score. The text is the only input of a score.
 
 Letters are compared in lower case within a-z, all other letters as they are;
 ASCII digits, punctuation and separators only end words. The number of different
-units levels off as text grows.
+pieces levels off as text grows.
 
 A null or empty text has no evidence. Labels that are null are ignored; without
 labels of both classes every score is the share of toxic labels.
@@ -32,25 +36,37 @@ from sporecast.llm.batches import append_columns, id_remainder, small_batches
 from sporecast.llm.words import row_slices, text_buffers
 from sporecast.sources.tables import read_table
 
-UNIT_BYTES = 6
-PRIOR = 30.0
+UNIT_BYTES = 4
+LARGEST_DISCOUNT = 10.0
+MOST_AGAINST = 0.25
 PRIOR_LENGTH = 200
 MAX_LABELLED = 20_000
 FOLDS = 3
-ALL_LANGUAGES = None
 
 _LETTER = np.zeros(256, np.int64)
 _LETTER[65:91] = _LETTER[97:123] = np.arange(97, 123)
 _LETTER[128:] = np.arange(128, 256)
 
-Ratios = dict[str | None, tuple[np.ndarray, np.ndarray]]
+
+@dataclass(frozen=True)
+class ClassModels:
+    """Known units, ascending, and the log ratio of their probabilities in the two classes; others say nothing."""
+
+    units: np.ndarray
+    ratios: np.ndarray
+
+    def ratio(self, codes: np.ndarray) -> np.ndarray:
+        if not len(self.units):
+            return np.zeros(len(codes))
+        at = np.minimum(np.searchsorted(self.units, codes), len(self.units) - 1)
+        return np.where(self.units[at] == codes, self.ratios[at], 0)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Units and their log-likelihood ratios by language, and the logistic curve over the evidence."""
+    """Both language models, and the logistic curve over the evidence."""
 
-    ratios: Ratios
+    models: ClassModels
     slope: float
     intercept: float
 
@@ -84,72 +100,49 @@ def text_units(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield codes << 1 | (place[start] > 0), rows
 
 
-def language_groups(column: pa.Array | None, n: int) -> tuple[list[str], np.ndarray]:
-    """The languages of ``n`` rows and each row's place among them; a null one is an empty name."""
-    if column is None:
-        return [""], np.zeros(n, np.int64)
-    found = column.cast(pa.string()).fill_null("").dictionary_encode()
-    return found.dictionary.to_pylist(), found.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-
-
-def evidence(column: pa.Array, languages: pa.Array | None, ratios: Ratios) -> np.ndarray:
+def evidence(column: pa.Array, models: ClassModels) -> np.ndarray:
     """Log-likelihood ratio of each text over its length, to which a fixed number of neutral units is added."""
-    names, group = language_groups(languages, len(column))
-    total, length = np.zeros(len(column)), np.zeros(len(column))
+    total, length = np.zeros(len(column)), np.zeros(len(column), np.int64)
     for codes, rows in text_units(column):
-        length += np.bincount(rows, minlength=len(column))
-        for g in np.unique(group[rows]):
-            units, ratio = ratios.get(names[g], ratios[ALL_LANGUAGES])
-            if len(units):
-                own = np.flatnonzero(group[rows] == g)
-                at = np.minimum(np.searchsorted(units, codes[own]), len(units) - 1)
-                values = np.where(units[at] == codes[own], ratio[at], 0)
-                total += np.bincount(rows[own], values, len(column))
+        if not len(codes):
+            continue
+        ratio = models.ratio(codes)
+        own = np.bincount(rows, minlength=len(column))
+        filled, by_size = np.flatnonzero(own), np.lexsort((ratio, rows))
+        median = np.zeros(len(column))
+        median[filled] = ratio[by_size[(np.cumsum(own) - own + own // 2)[filled]]]
+        total += np.bincount(rows, np.maximum(ratio - median[rows], -MOST_AGAINST), len(column))
+        length += own
     return total / (length + PRIOR_LENGTH)
 
 
 def _unit_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text"):
-        names, language = language_groups(batch.column(1), len(batch))
-        group = language * 2 * FOLDS + batch.column(2).to_numpy(zero_copy_only=False)
+        part = batch.column(1).to_numpy(zero_copy_only=False)
         for codes, rows in text_units(batch.column(0)):
-            for g in np.unique(group[rows]):
-                units, n = np.unique(codes[group[rows] == g], return_counts=True)
+            for p in np.unique(part[rows]):
+                own = part[rows] == p
+                units, unit, n = np.unique(codes[own], return_inverse=True, return_counts=True)
+                pairs = np.unique(unit.astype(np.int64) * len(batch) + rows[own])
+                texts = np.bincount(pairs // len(batch), minlength=len(units))
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([names[g // (2 * FOLDS)]] * len(units), pa.string()),
-                        pa.array(np.full(len(units), g % (2 * FOLDS), np.int32)),
-                        pa.array(units),
-                        pa.array(n.astype(np.int64)),
-                    ],
-                    names=["lang", "part", "unit", "n"],
+                    [pa.array(np.full(len(units), p, np.int32)), pa.array(units), pa.array(n), pa.array(texts)],
+                    names=["part", "unit", "n", "texts"],
                 )
 
 
-def likelihood_ratio(unit: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted units and the log ratio of their smoothed rates in the two classes; none if a class has no text."""
+def class_models(part: np.ndarray, unit: np.ndarray, n: np.ndarray, texts: np.ndarray) -> ClassModels:
+    """Estimate both models from counts by part, whose lowest bit is the class; without both classes they are alike."""
     units, at = np.unique(unit, return_inverse=True)
-    counts = np.bincount(toxic * len(units) + at, n, 2 * len(units)).reshape(2, -1)
+    counts = np.bincount(part % 2 * len(units) + at, n, 2 * len(units)).reshape(2, -1)
     size = counts.sum(axis=1, keepdims=True)
     if not size.all():
-        return np.zeros(0, np.int64), np.zeros(0, np.float32)
-    expected = size * counts.sum(axis=0) / size.sum()
-    ordinary, toxic_rate = np.log((counts + PRIOR) / (expected + PRIOR))
-    return units, (toxic_rate - ordinary).astype(np.float32)
-
-
-def language_ratios(counted: pa.Table, without_fold: int | None = None) -> Ratios:
-    """Ratios of every language with text of both classes, and of all languages together."""
-    names, language = language_groups(counted["lang"].combine_chunks(), len(counted))
-    part, unit, n = (counted[name].to_numpy() for name in ("part", "unit", "n"))
-    used = part // 2 != (-1 if without_fold is None else without_fold)
-    ratios = {ALL_LANGUAGES: likelihood_ratio(unit[used], part[used] % 2, n[used])}
-    for g, name in enumerate(names):
-        own = used & (language == g)
-        found = likelihood_ratio(unit[own], part[own] % 2, n[own])
-        if len(found[0]):
-            ratios[name] = found
-    return ratios
+        return ClassModels(np.zeros(0, np.int64), np.zeros(0))
+    backoff = np.bincount(at, texts) / texts.sum()
+    discount = counts * LARGEST_DISCOUNT / (counts + LARGEST_DISCOUNT)
+    left_over = discount.sum(axis=1, keepdims=True) / size
+    ordinary, toxic = np.log((counts - discount) / size + left_over * backoff)
+    return ClassModels(units, toxic - ordinary)
 
 
 def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -183,36 +176,35 @@ def fit(spark: SparkSession, documents: DataFrame, labels: DataFrame, max_labell
         "doc_id", F.col("toxic").cast("int").alias("toxic")
     )
     chosen = usable.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_labelled)
-    language = F.col("lang").cast("string") if has_language(documents) else F.lit("")
-    texts = documents.select("doc_id", "text", language.alias("lang"))
+    texts = documents.select("doc_id", "text")
     fold = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(FOLDS)).cast("int")
     part = (fold * 2 + F.col("toxic")).alias("part")
+    # One kind of join at every size: labels grow with the documents, so they are never sent to all tasks.
     counted = (
-        texts.join(usable, "doc_id")
-        .select("text", "lang", part)
-        .mapInArrow(_unit_counts, "lang string, part int, unit long, n long")
-        .groupBy("lang", "part", "unit")
-        .agg(F.sum("n").alias("n"))
+        texts.join(usable.hint("shuffle_hash"), "doc_id")
+        .select("text", part)
+        .mapInArrow(_unit_counts, "part int, unit long, n long, texts long")
+        .groupBy("part", "unit")
+        .agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
         .toArrow()
     )
-    unseen = spark.sparkContext.broadcast([language_ratios(counted, fold) for fold in range(FOLDS)])
+    columns = [counted[name].to_numpy() for name in ("part", "unit", "n", "texts")]
+    unseen = spark.sparkContext.broadcast(
+        [class_models(*(c[columns[0] // 2 != fold_] for c in columns)) for fold_ in range(FOLDS)]
+    )
 
     def held_out_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            own = batch.column(2).to_numpy(zero_copy_only=False) // 2
-            found = np.stack([evidence(batch.column(0), batch.column(1), ratios) for ratios in unseen.value])
+            own = batch.column(1).to_numpy(zero_copy_only=False) // 2
+            found = np.stack([evidence(batch.column(0), models) for models in unseen.value])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(2), pa.array(found[own, np.arange(len(own))])], names=["part", "evidence"]
+                [batch.column(1), pa.array(found[own, np.arange(len(own))])], names=["part", "evidence"]
             )
 
-    sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "lang", part)
+    sample = texts.join(F.broadcast(chosen), "doc_id").select("text", part)
     found = sample.mapInArrow(held_out_evidence, "part int, evidence double").toArrow()
     slope, intercept = fit_curve(found["evidence"].to_numpy(), (found["part"].to_numpy() % 2).astype(float))
-    return ToxicityModel(language_ratios(counted), slope, intercept)
-
-
-def has_language(documents: DataFrame) -> bool:
-    return "lang" in (name.lower() for name in documents.columns)
+    return ToxicityModel(class_models(*columns), slope, intercept)
 
 
 def score_documents(
@@ -221,22 +213,20 @@ def score_documents(
     """Add ``score`` (0 to 1) and ``predicted`` (1 if the score is at least 0.5)."""
     shared = spark.sparkContext.broadcast(model)
 
-    def make(text: pa.Array, language: pa.Array | None = None) -> dict[str, pa.Array]:
-        score = shared.value.score(evidence(text, language, shared.value.ratios))
+    def make(text: pa.Array) -> dict[str, pa.Array]:
+        score = shared.value.score(evidence(text, shared.value.models))
         return {"score": pa.array(score), "predicted": pa.array((score >= 0.5).astype(np.int32))}
 
     added = T.StructType([T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType())])
-    beside = ("lang",) if has_language(documents) else ()
-    return append_columns(documents, "text", added, make, keep_text, beside)
+    return append_columns(documents, "text", added, make, keep_text)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document; one label in five, by the crc32 of its id, is held out of training."""
-    documents = read_table(spark, folder, "documents")
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = id_remainder("doc_id", 5) == 0
-    labels = read_table(spark, folder, "labels").where(~held_out)
-    model = fit(spark, documents, labels)
-    return score_documents(spark, documents.select("doc_id", "text", "lang"), model, keep_text=False).select(
+    model = fit(spark, documents, read_table(spark, folder, "labels").where(~held_out))
+    return score_documents(spark, documents, model, keep_text=False).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted"
     )
 
@@ -244,10 +234,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Remove the documents that a model fitted on ``labels`` predicts to be toxic."""
     model = fit(spark, documents, labels)
-    numbered = documents.toDF(*[f"c{i}_{name}" for i, name in enumerate(documents.columns)])
-    for wanted in ("lang", "text"):
-        place = next((i for i, name in enumerate(documents.columns) if name.lower() == wanted), None)
-        if place is not None:
-            numbered = numbered.withColumnRenamed(numbered.columns[place], wanted)
+    text = next(i for i, name in enumerate(documents.columns) if name.lower() == "text")
+    numbered = documents.toDF(*["text" if i == text else f"c{i}" for i in range(len(documents.columns))])
     scored = score_documents(spark, numbered, model)
     return scored.where("predicted = 0").drop("score", "predicted").toDF(*documents.columns)

@@ -248,10 +248,52 @@ def test_toxic_documents_are_found(spark, documents, empty):
 
 def test_toxicity_models_count_every_labelled_document(spark):
     """Made up for the test: one document in four is labelled toxic."""
-    rows = [(i, invented(i, 60), int(i % 4 == 0)) for i in range(200)]
+    rows = [(i, invented(i, 40), int(i % 4 == 0)) for i in range(200)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    few, all_ = (toxicity.fit(spark, table, table, max_labelled=n).ratios[toxicity.ALL_LANGUAGES] for n in (40, 200))
-    assert np.array_equal(few[0], all_[0]) and np.array_equal(few[1], all_[1])
+    few, all_ = (toxicity.fit(spark, table, table, max_labelled=n).models for n in (40, 200))
+    assert few.units.tolist() == all_.units.tolist() and few.ratios.tolist() == all_.ratios.tolist()
+
+
+def test_toxicity_models_are_kneser_ney_estimates():
+    """Against probabilities worked out piece by piece; made-up texts, the toxic ones last."""
+    texts = ["moss grows here", "moss and fern", "fern fern fern fern", "gravelhead moss", "gravelhead gravelhead gravelhead"]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts), pa.array([0, 0, 0, 1, 1], pa.int32())], names=["text", "part"])
+    counted = pa.Table.from_batches(toxicity._unit_counts(iter([batch])))
+    models = toxicity.class_models(*(counted[c].to_numpy() for c in ("part", "unit", "n", "texts")))
+    pieces_of = [[(w[i : i + 4], i > 0) for w in t.split() for i in range(0, len(w), 4)] for t in texts]
+    spread = Counter(p for own in pieces_of for p in set(own))
+    chance = []
+    for own in (pieces_of[:3], pieces_of[3:]):
+        n = Counter(p for t in own for p in t)
+        discount = {p: 10 * n[p] / (10 + n[p]) for p in spread}
+        left = sum(discount.values()) / n.total()
+        chance.append({p: (n[p] - discount[p]) / n.total() + left * spread[p] / spread.total() for p in spread})
+    expected = {int.from_bytes(p.encode(), "big") << 1 | later: np.log(chance[1][p, later] / chance[0][p, later]) for p, later in spread}
+    assert dict(zip(models.units.tolist(), models.ratios.tolist())) == pytest.approx(expected)
+
+
+def test_scores_depend_on_the_text_alone(spark):
+    """Made up for the test: the same texts with other languages, sources, ids and neighbours."""
+    rows = [(i, invented(i, 50) + " gravelhead" * (2 * (i % 3 == 0)), "xx", int(i % 3 == 0)) for i in range(120)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.fit(spark, table, table)
+    changed = spark.createDataFrame([(900 - i, t, "yy" if i % 2 else None, 0) for i, t, *_ in reversed(rows)], table.schema).repartition(5)
+    scores = [{r.text: r.score for r in toxicity.score_documents(spark, t, model).collect()} for t in (table, changed)]
+    assert scores[0] == scores[1]
+    assert toxicity.fit(spark, table.drop("lang"), table).models.ratios.tolist() == model.models.ratios.tolist()
+
+
+def test_a_language_does_not_depend_on_the_neighbouring_text():
+    rng = np.random.default_rng(8)
+    weights = rng.standard_normal((language.BITS, language.FEATURES)).astype(np.float32)
+    codewords = language.make_codewords(3)
+    model = language.LanguageModel(["a", "b", "c"], codewords, weights[: codewords.shape[1]], np.full(codewords.shape[1], 1 / codewords.shape[1]))
+    texts = ["hi you", "zzz", None, "é", "a", "some longer words", "", "b c"] * 3
+    rng.shuffle(texts)
+    found, scores, _ = language.identify(pa.array(texts), model)
+    for text, lang, score in zip(texts, found, scores):
+        alone = language.identify(pa.array([text], pa.string()), model)
+        assert (alone[0][0], float(alone[1][0])) == (lang, pytest.approx(score))
 
 
 def test_toxic_words_may_differ_from_ordinary_ones_in_an_accent(spark):
