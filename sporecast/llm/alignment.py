@@ -22,6 +22,7 @@ tokens. Repeated rows count as texts of their own.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,10 +31,10 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
 from sporecast.llm.batches import append_columns, lists
 from sporecast.llm.words import ranges, row_slices, text_buffers
@@ -41,8 +42,10 @@ from sporecast.session import work_path
 from sporecast.sources.tables import read_table
 
 WIDESPREAD = 1 << 18
-BATCH_TOKENS = 1 << 19
+BATCH_TOKENS = 1 << 18
 SPACE = "▁"
+#: How byte-level BPE vocabularies of this kind split a text before merging.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @dataclass(frozen=True)
@@ -79,15 +82,15 @@ class TokenPair:
     """Both tokenizers with the bytes that their ids stand for."""
 
     def __init__(self, files: TokenizerFiles):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.first = Tokenizer.from_str(files.byte_level)
-        self.first.encode_special_tokens = True
         self.second = sentencepiece.SentencePieceProcessor(model_proto=files.pieces)
         byte_of = byte_characters()
-        entries = {i: entry for entry, i in self.first.get_vocab(with_added_tokens=False).items()}
-        self.first_bytes = Spelling(
-            [bytes(byte_of[c] for c in entries.get(i, "") if c in byte_of) for i in range(max(entries) + 1)]
-        )
+        described = json.loads(files.byte_level)
+        special = {token["id"] for token in described["added_tokens"]}
+        entries = {i: bytes(byte_of[c] for c in t) for t, i in described["model"]["vocab"].items() if i not in special}
+        self.first_bytes = Spelling([entries.get(i, b"") for i in range(max(entries) + 1)])
+        # Ids are numbered in merge order, which makes them the ranks that the encoder asks for.
+        ranks = {entry: i for i, entry in entries.items()}
+        self.first = tiktoken.Encoding("byte_level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.second_bytes = Spelling([self._piece_bytes(i) for i in range(self.second.get_piece_size())])
 
     def _piece_bytes(self, i: int) -> bytes:
@@ -102,9 +105,8 @@ def token_pair(files: TokenizerFiles) -> TokenPair:
     return TokenPair(files)
 
 
-def _flat(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.array([len(ids) for ids in encoded], np.int64)
-    return np.fromiter((i for ids in encoded for i in ids), np.int64, int(counts.sum())), counts
+def _flat(encoded: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    return np.concatenate([np.zeros(0, np.int64), *encoded]).astype(np.int64), np.array([len(ids) for ids in encoded], np.int64)
 
 
 def _ends(sizes: np.ndarray) -> np.ndarray:
@@ -181,8 +183,8 @@ def align_texts(texts: list[str | None], lengths: np.ndarray, raw: np.ndarray, p
     filled = np.flatnonzero(lengths > 0)
     chosen = [texts[i] for i in filled]
     spaced = np.insert(raw, (np.cumsum(lengths) - lengths)[filled], 0x20)
-    a, a_counts = _flat([e.ids for e in pair.first.encode_batch([f" {t}" for t in chosen], add_special_tokens=False)])
-    b, b_counts = _flat(pair.second.encode(chosen, num_threads=1) if chosen else [])
+    a, a_counts = _flat([pair.first.encode_to_numpy(f" {t}", disallowed_special=()) for t in chosen])
+    b, b_counts = _flat([np.array(pair.second.encode(t), np.int64) for t in chosen])
     own = lengths[filled] + 1
     good = _same_bytes(pair.first_bytes.join(a), a, a_counts, pair.first_bytes, spaced, own)
     good &= _same_bytes(pair.second_bytes.join(b), b, b_counts, pair.second_bytes, spaced, own)

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from sporecast.llm.alignment import common_ends, link_report, token_pair, tokenizer_files
 
@@ -28,9 +29,11 @@ TEXTS = {
 def merged(rows):
     """Per row (id, tokens of both, groups, links, best links, sum of counts, digest) by walking both token lists."""
     pair = token_pair(tokenizer_files())
+    first = Tokenizer.from_str(tokenizer_files().byte_level)
+    first.encode_special_tokens = True
     per_text, texts_with = [], Counter()
     for doc_id, text in rows:
-        a = pair.first.encode(f" {text}", add_special_tokens=False).ids if text else []
+        a = first.encode(f" {text}", add_special_tokens=False).ids if text else []
         b = pair.second.encode(text) if text else []
         a_bytes = [pair.first_bytes.join(np.array([i])).tobytes() for i in a]
         b_bytes = [pair.second_bytes.join(np.array([i])).tobytes() for i in b]
