@@ -25,6 +25,7 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
 
@@ -43,6 +44,7 @@ from sporecast.sources.tables import read_table
 
 WIDESPREAD = 1 << 18
 BATCH_TOKENS = 1 << 18
+BATCH_ROWS = 1000
 SPACE = "▁"
 #: How byte-level BPE vocabularies of this kind split a text before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -350,15 +352,28 @@ def describe_links(aligned: DataFrame, widespread: DataFrame, files: TokenizerFi
     return aligned.select("doc_id", "row", *TOKEN_COLUMNS).mapInArrow(run, schema)
 
 
+@contextmanager
+def short_batches(spark: SparkSession, rows: int = BATCH_ROWS) -> Iterator[None]:
+    """Send ``rows`` rows at a time to Python for the jobs run inside, as token lists take several times a text's memory."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def link_report(spark: SparkSession, documents: DataFrame, files: TokenizerFiles, widespread: int = WIDESPREAD) -> DataFrame:
     """Per row of (doc_id, text): how its tokens align, and how common its links are in the whole table."""
     path = work_path(spark, "alignment")
     ids = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    align_documents(ids, files).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/aligned")
-    aligned = spark.read.parquet(f"{path}/aligned")
-    pair_counts(aligned, files).write.parquet(f"{path}/pairs")
-    counts = spark.read.parquet(f"{path}/pairs")
-    describe_links(aligned, widespread_pairs(counts, widespread), files).write.parquet(f"{path}/texts")
+    with short_batches(spark):
+        align_documents(ids, files).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/aligned")
+        aligned = spark.read.parquet(f"{path}/aligned")
+        pair_counts(aligned, files).write.parquet(f"{path}/pairs")
+        counts = spark.read.parquet(f"{path}/pairs")
+        describe_links(aligned, widespread_pairs(counts, widespread), files).write.parquet(f"{path}/texts")
     texts = spark.read.parquet(f"{path}/texts")
 
     rare = texts.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row", "link.pairs", "link.times")
