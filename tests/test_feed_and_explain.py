@@ -18,6 +18,7 @@ from sporecast.operators.tuning import cross_validate
 from sporecast.operators.upsert import upsert_latest
 from sporecast.plans import explain_jobs, feed_jobs, scoring_jobs
 from sporecast.session import work_path
+from sporecast.sources.model_store import published_folder
 from sporecast.sources.model_store import Vocabulary
 from sporecast.streaming import observation_streams
 
@@ -158,7 +159,7 @@ def test_an_updated_model_keeps_its_trees_and_fits_the_feed_better(spark, tiny,
     new = feed_jobs.update_model_from_feed(spark, tiny, output=out).collect()
     old = plain_model(tiny, 2)
     assert {r["tree"] for r in new} == {2, 3}
-    updated = plain_model(f"{out}/model", 5)
+    updated = plain_model(published_folder(spark, f"{out}/model"), 5)
     assert updated[0] == old[0] and len(updated[1]) == 4
     root = next(r for r in new if (r["tree"], r["node"]) == (2, 0))
 
