@@ -16,10 +16,9 @@ from sporecast.columns import FEATURE_COLUMNS
 from sporecast.operators.boosting import BoostingParams, EmptyTrainingData, train
 from sporecast.operators.tuning import cross_validate
 from sporecast.operators.upsert import upsert_latest
-from sporecast.plans import explain_jobs, feed_jobs, scoring_jobs
+from sporecast.plans import explain_jobs, feed_jobs, model_jobs, scoring_jobs
 from sporecast.session import work_path
-from sporecast.sources.model_store import published_folder
-from sporecast.sources.model_store import Vocabulary
+from sporecast.sources.model_store import Vocabulary, published_folder, read_model_folder
 from sporecast.streaming import observation_streams
 
 
@@ -244,3 +243,14 @@ def test_scores_meet_their_confirmations_in_any_order(spark, tmp_path):
     )
     found = observation_streams.read_confirmed_scores(spark, f"{run}/scores", f"{run}/truths").collect()
     assert sorted(map(tuple, found)) == [(1, day(1), 0.5, day(3), "p"), (2, day(1), 0.5, day(5), None)]
+
+
+def test_training_stops_once_held_out_rows_gain_nothing(spark, tiny):
+    output = work_path(spark, "stopped")
+    params = BoostingParams(max_depth=3, eta=1.0)
+    curve = model_jobs.train_until_no_gain(spark, tiny, params, patience=2, output=output).collect()
+    held = [round(r["heldout_logloss"], 9) for r in curve]
+    best = held.index(min(held)) + 1
+    assert [r["round"] for r in curve] == list(range(1, best + 3))
+    assert [r["kept"] for r in curve] == [n < best for n in range(best + 2)]
+    assert len(read_model_folder(spark, output).trees) == best

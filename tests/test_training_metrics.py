@@ -8,7 +8,7 @@ import random
 import pytest
 
 from brute import pairwise_auc
-from sporecast.operators import metrics
+from sporecast.operators import boosting, metrics
 from sporecast.operators.boosting import BoostingParams, root_split_table, train
 from sporecast.sources.model_store import Vocabulary, read_model_folder, save_model
 from sporecast.session import work_path
@@ -176,3 +176,45 @@ def _f32(x: float) -> float:
     import struct
 
     return struct.unpack("f", struct.pack("f", x))[0]
+
+
+def test_sibling_sums_equal_counted_ones(spark, training):
+    _, df, vocab = training
+    place = "CASE WHEN array_contains(active, 1) THEN IF(array_contains(active, 5), 6, 5) ELSE IF(array_contains(active, 4), 4, 3) END"
+    groups = boosting.grouped_rows(df, vocab).selectExpr("*", "n * 0.3D AS _g", "n * 0.1D AS _h", f"{place} AS node")
+    groups = groups.where("size(active) > 0")
+    parents = boosting.level_statistics(groups.selectExpr("active", "_g", "_h", "(node - 1) DIV 2 AS node"))
+    full = boosting.level_statistics(groups)
+    derived = boosting.with_siblings(full.where("node IN (4, 5)"), parents, [4, 5])
+    assert sorted(map(tuple, derived.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_held_out_rows_count_in_no_sum(spark, training):
+    rows, df, vocab = training
+    params = BoostingParams(rounds=2, max_depth=2)
+    seen = []
+
+    def record(r, groups):
+        names = (("n", "positives"), ("held_n", "held_positives"))
+        seen.append([boosting.logistic_curve_point(groups, *n).first() for n in names])
+        return r == 1
+
+    model = train(
+        spark, df.selectExpr("*", "id % 5 = 0 AS held"), vocab, BoostingParams(rounds=None, max_depth=2), held_out="held", on_round=record
+    )
+    assert model.trees == train(spark, df.where("id % 5 <> 0"), vocab, params).trees
+    assert [(a["rows"], b["rows"]) for a, b in seen] == [(320, 80)] * 2
+
+    feats = vocab.feature_of()
+    losses = []
+    for row in rows[::5]:
+        margin = 0.0
+        for tree in model.trees:
+            n = 0
+            while tree[n].feature is not None:
+                column, key = feats[tree[n].feature]
+                n = 2 * n + (2 if row[1 + COLUMNS.index(column)] == key else 1)
+            margin += tree[n].leaf
+        p = _sigmoid(margin)
+        losses.append(-math.log(p if row[-1] else 1 - p))
+    assert math.isclose(seen[1][1]["logloss"], sum(losses) / len(losses), rel_tol=1e-9)
