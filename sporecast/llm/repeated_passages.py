@@ -10,7 +10,7 @@ documents point to the first of these. The passages around a first document's
 anchors are the references. They are spread over shards, and every shard gets a
 suffix automaton that other documents' passages stream through: matching
 statistics tell which of their windows occur in a reference of an earlier
-document. The references grow with the corpus, so an automaton is sent only to
+document. A very long first document has a shard for each of its stretches. The references grow with the corpus, so an automaton is sent only to
 the passages whose anchors point to it; a shard with many such passages is
 copied to several tasks. Aggregates are written before they are joined back, so
 that Spark can split the join of a very common anchor.
@@ -20,7 +20,8 @@ its anchor. The windows that no automaton settles are therefore compared by
 128-bit hash in one aggregation.
 
 A null text has no words and stays null. Rows that repeat a doc_id are never
-earlier than each other. An empty table gives an empty result.
+earlier than each other; their texts may differ, so a hash of the text tells
+them apart. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -65,12 +66,12 @@ def window_anchors(hashes: np.ndarray, window: int, anchor: int) -> tuple[np.nda
 
 
 def _anchor_runs(window: int, anchor: int):
-    """Rows of (anchor, doc_id, from_window, to_window): consecutive windows with one anchor."""
+    """Rows of (anchor, doc_id, text_key, from_window, to_window): consecutive windows with one anchor."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             for words in word_slices(batch.column(1)):
-                ids = batch.column(0).slice(words.first_row, words.n_rows).to_numpy()
+                ids, keys = (batch.column(i).slice(words.first_row, words.n_rows).to_numpy() for i in (0, 2))
                 place, found = window_anchors(words.hashes, window, anchor)
                 row = words.rows()
                 inside = np.flatnonzero(row[: len(place)] == row[window - 1 :][: len(place)])
@@ -84,10 +85,11 @@ def _anchor_runs(window: int, anchor: int):
                     [
                         pa.array(found[begins].view(np.int64)),
                         pa.array(ids[row[begins]]),
+                        pa.array(keys[row[begins]]),
                         pa.array(at[begins].astype(np.int32)),
                         pa.array(at[ends].astype(np.int32)),
                     ],
-                    names=["anchor", "doc_id", "from_window", "to_window"],
+                    names=["anchor", "doc_id", "text_key", "from_window", "to_window"],
                 )
 
     return run
@@ -100,7 +102,7 @@ def _passages(window: int):
         for batch in small_batches(batches, "text"):
             for words in word_slices(batch.column(1)):
                 part = batch.slice(words.first_row, words.n_rows)
-                runs = part.column(2)
+                runs = part.column(3)
                 counts = pc.list_value_length(runs).to_numpy()
                 row = np.repeat(np.arange(words.n_rows), counts)
                 start, end, shard, own = (c.to_numpy(zero_copy_only=False) for c in runs.flatten().flatten())
@@ -119,10 +121,11 @@ def _passages(window: int):
                         pa.array(shard[begins]),
                         pa.array(own[begins]),
                         part.column(0).take(pa.array(row[begins])),
+                        part.column(2).take(pa.array(row[begins])),
                         pa.array(start[begins]),
                         lists(words.hashes[at].view(np.int64), length),
                     ],
-                    names=["shard", "is_reference", "doc_id", "from_window", "words"],
+                    names=["shard", "is_reference", "doc_id", "text_key", "from_window", "words"],
                 )
 
     return run
@@ -136,7 +139,7 @@ def _match(window: int):
 
     def run(table: pa.Table) -> pa.Table:
         reference = table["is_reference"].to_numpy()
-        ids, starts = table["doc_id"].to_numpy(), table["from_window"].to_numpy()
+        ids, keys, starts = (table[name].to_numpy() for name in ("doc_id", "text_key", "from_window"))
         passages = table["words"]
         automaton = SuffixAutomaton()
         for i in np.flatnonzero(reference):
@@ -154,6 +157,7 @@ def _match(window: int):
             parts.append(
                 (
                     np.full(size, ids[i]),
+                    np.full(size, keys[i]),
                     np.r_[begins, open_] + starts[i],
                     np.r_[ends, open_] + starts[i],
                     np.r_[np.ones(len(begins), bool), np.zeros(len(open_), bool)],
@@ -161,11 +165,11 @@ def _match(window: int):
                     np.r_[np.zeros(len(begins), np.uint64), second].view(np.int64),
                 )
             )
-        kinds = (np.int64, np.int32, np.int32, np.bool_, np.int64, np.int64)
+        kinds = (np.int64, np.int64, np.int32, np.int32, np.bool_, np.int64, np.int64)
         columns = [
             pa.array(np.concatenate([p[k] for p in parts] or [np.zeros(0)]).astype(kind)) for k, kind in enumerate(kinds)
         ]
-        return pa.table(columns, names=["doc_id", "from_window", "to_window", "matched", "hash_a", "hash_b"])
+        return pa.table(columns, names=["doc_id", "text_key", "from_window", "to_window", "matched", "hash_a", "hash_b"])
 
     return run
 
@@ -207,30 +211,39 @@ def _cut(window: int, text_at: int, schema: T.StructType):
 
 
 def repeated_windows(spark: SparkSession, documents: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
-    """Rows of (doc_id, from_window, to_window): windows whose words also start in a document with a smaller id."""
+    """Windows whose words also start in a document with a smaller id.
+
+    Rows of (doc_id, text_key, from_window, to_window); ``text_key`` is the hash of the text that they lie in.
+    """
     path = work_path(spark, "repeated-passages")
-    texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = documents.where("doc_id is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key")
+    )
     texts.mapInArrow(
-        _anchor_runs(window, anchor), "anchor long, doc_id long, from_window int, to_window int"
+        _anchor_runs(window, anchor), "anchor long, doc_id long, text_key long, from_window int, to_window int"
     ).write.parquet(f"{path}/anchors")
     anchors = spark.read.parquet(f"{path}/anchors")
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    shared.where("first_id < last_id").drop("last_id").write.parquet(f"{path}/shared")
+    first = F.min(F.struct("doc_id", "from_window"))
+    shared = anchors.groupBy("anchor").agg(first.alias("first"), F.max("doc_id").alias("last_id")).where("first.doc_id < last_id")
+    stretch = F.floor(F.col("first.from_window") / SHARD_WORDS).cast("int")
+    shared.select("anchor", F.col("first.doc_id").alias("first_id"), stretch.alias("stretch")).write.parquet(f"{path}/shared")
     anchors.join(spark.read.parquet(f"{path}/shared"), "anchor").drop("anchor").write.parquet(f"{path}/runs")
     runs = spark.read.parquet(f"{path}/runs")
 
     size = F.col("to_window") - F.col("from_window") + 1
     references = runs.where("doc_id = first_id").agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
-    shard = F.pmod(F.xxhash64("first_id"), F.lit(references // SHARD_WORDS + 1)).cast("int")
+    shard = F.pmod(F.xxhash64("first_id", "stretch"), F.lit(references // SHARD_WORDS + 1)).cast("int")
     runs = runs.withColumn("shard", shard)
     tasks = runs.where("doc_id > first_id").groupBy("shard").agg(F.ceil(F.sum(size) / TASK_WORDS).cast("int").alias("tasks"))
-    per_document = runs.groupBy("doc_id").agg(
-        F.collect_list(F.struct("from_window", "to_window", "shard", (F.col("doc_id") == F.col("first_id")).alias("own"))).alias("runs")
+    per_document = runs.groupBy("doc_id", "text_key").agg(
+        F.collect_set(F.struct("from_window", "to_window", "shard", (F.col("doc_id") == F.col("first_id")).alias("own"))).alias("runs")
     )
     passages = (
-        texts.join(per_document, "doc_id")
-        .select("doc_id", "text", "runs")
-        .mapInArrow(_passages(window), "shard int, is_reference boolean, doc_id long, from_window int, words array<long>")
+        texts.join(per_document, ["doc_id", "text_key"])
+        .select("doc_id", "text", "text_key", "runs")
+        .mapInArrow(
+            _passages(window), "shard int, is_reference boolean, doc_id long, text_key long, from_window int, words array<long>"
+        )
         .join(tasks, "shard")
     )
     own = F.array(F.pmod(F.xxhash64("doc_id"), F.col("tasks")).cast("int"))
@@ -238,18 +251,19 @@ def repeated_windows(spark: SparkSession, documents: DataFrame, window: int = WI
     (
         passages.withColumn("task", F.explode(F.when(F.col("is_reference"), every).otherwise(own)))
         .drop("tasks")
+        .repartition("shard", "task")
         .groupBy("shard", "task")
         .applyInArrow(
-            _match(window), "doc_id long, from_window int, to_window int, matched boolean, hash_a long, hash_b long"
+            _match(window), "doc_id long, text_key long, from_window int, to_window int, matched boolean, hash_a long, hash_b long"
         )
         .write.parquet(f"{path}/matches")
     )
     matches = spark.read.parquet(f"{path}/matches")
-    unsettled = matches.where("not matched").select("doc_id", "from_window", "to_window", "hash_a", "hash_b")
+    unsettled = matches.where("not matched").select("doc_id", "text_key", "from_window", "to_window", "hash_a", "hash_b")
     firsts = unsettled.groupBy("hash_a", "hash_b").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     firsts.where("first_id < last_id").drop("last_id").write.parquet(f"{path}/firsts")
     later = unsettled.join(spark.read.parquet(f"{path}/firsts"), ["hash_a", "hash_b"]).where("doc_id > first_id")
-    found = ["doc_id", "from_window", "to_window"]
+    found = ["doc_id", "text_key", "from_window", "to_window"]
     return matches.where("matched").select(found).union(later.select(found))
 
 
@@ -262,13 +276,13 @@ def remove_repeated_passages(
     """
     windows = (
         repeated_windows(spark, documents, window, anchor)
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("from_window", "to_window")).alias("_windows"))
-        .withColumnRenamed("doc_id", "_id")
+        .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+        .agg(F.collect_set(F.struct("from_window", "to_window")).alias("_windows"))
     )
     names = [name.lower() for name in documents.columns]
     plain = documents.toDF(*[f"_{i}" for i in range(len(names))])
-    joined = plain.join(windows, plain[f"_{names.index('doc_id')}"] == windows["_id"], "left").drop("_id")
+    own = (F.col(f"_{names.index('doc_id')}") == F.col("_id")) & (F.xxhash64(f"_{names.index('text')}") == F.col("_key"))
+    joined = plain.join(windows, own, "left").drop("_id", "_key")
     schema = T.StructType(
         [*plain.schema, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]
     )

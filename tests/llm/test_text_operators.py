@@ -305,3 +305,12 @@ def test_toxic_words_may_differ_from_ordinary_ones_in_an_accent(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
     left = toxicity.drop_toxic(spark, table, table.where("doc_id < 600").select("doc_id", "toxic"))
     assert {r.doc_id for r in left.collect()} == {i for i, _, _, toxic in rows if not toxic}
+
+
+def test_passages_of_rows_that_share_an_id(spark):
+    """Made up for the test: one id with texts of different lengths, one of them twice."""
+    passage, short, long = invented(21, 60), invented(22, 5), invented(23, 300)
+    rows = [(1, passage), (2, short), (2, f"{long} {passage}"), (2, f"{passage} {short}"), (2, f"{passage} {short}"), (2, None)]
+    found = repeated_passages.remove_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), counted=True)
+    want = [(1, 60, 0), (2, 0, 0), (2, 5, 0), (2, 65, 60), (2, 65, 60), (2, 360, 60)]
+    assert sorted((r["doc_id"], r["n_words"], r["n_removed"]) for r in found.collect()) == want
