@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 
 from brute import pairwise_auc
-from sporecast.operators import boosting, metrics
+from sporecast.operators import boosting, gradient_sums, metrics
 from sporecast.operators.boosting import BoostingParams, root_split_table, train
 from sporecast.sources.model_store import Vocabulary, read_model_folder, save_model
 from sporecast.session import work_path
@@ -218,3 +219,24 @@ def test_held_out_rows_count_in_no_sum(spark, training):
         p = _sigmoid(margin)
         losses.append(-math.log(p if row[-1] else 1 - p))
     assert math.isclose(seen[1][1]["logloss"], sum(losses) / len(losses), rel_tol=1e-9)
+
+
+def test_tasks_hand_on_one_exact_sum_per_node_and_feature():
+    node, features = np.array([3, 4, 3]), np.array([[-1, 0, 5], [-1, 5, -2], [-1, 5, -2]])
+    one = gradient_sums.partial_sums(node, features, np.array([0.1, -0.25, 0.2]), np.array([0.5, 0.125, 0.3]))
+    (total,) = gradient_sums.merged([one] * 1000)
+    sums = {(r["node"], r["feature"]): (r["g_coarse"] * 10**9 + r["g_fine"], r["groups"]) for r in total.to_pylist()}
+    tenth = 10**15 * 1000
+    assert sums == {
+        (3, -1): (3 * tenth, 2000), (3, 0): (tenth, 1000), (3, 5): (3 * tenth, 2000), (4, -1): (-5 * tenth // 2, 1000), (4, 5): (-5 * tenth // 2, 1000)
+    }
+
+
+def test_a_tree_level_repeats_no_row_for_its_features(spark, training):
+    _, df, vocab = training
+    groups = boosting.grouped_rows(df, vocab).selectExpr("*", "0.0D AS margin")
+    path = work_path(spark, "groups")
+    groups.write.parquet(path)
+    level = gradient_sums.tree_statistics(spark.read.parquet(path), {0: 5}, [1], 1)
+    assert "Generate" not in level._jdf.queryExecution().executedPlan().toString()
+    assert {r["node"] for r in level.collect()} == {1}
