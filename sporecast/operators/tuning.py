@@ -3,8 +3,9 @@
 Every pair of setting and fold is one run. A run trains on the rows of the other
 folds and is measured on its own fold. All runs grow their trees level by level in
 the same aggregations, so the number of passes over the data is that of a single
-training, however many settings there are. A numpy function walks each row through
-the trees that the runs have so far; neither margins nor node numbers are stored.
+training, however many settings there are. Tasks walk each row through the trees that
+the runs have so far and add up its gradients in numpy, run by run, so that no row is
+repeated for each run; neither margins nor node numbers are stored.
 
 Nodes are numbered across runs: ``run * span + node``. Features that a run's
 training rows lack are never active there, so one vocabulary serves all runs.
@@ -12,18 +13,20 @@ training rows lack are never active there, so one vocabulary serves all runs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sporecast.functions.scoring import active_rows, sigmoid
-from sporecast.operators.boosting import BoostingParams, best_splits, level_statistics, write_groups
+from sporecast.operators.boosting import TASK_SUMS, BoostingParams, best_splits, write_groups
+from sporecast.operators.gradient_sums import PARTIAL_SUMS, active_lines, merged, partial_sums, total_sums
 from sporecast.operators.vocabulary import with_active_features
 from sporecast.sources.model_store import Vocabulary
 
+MEASURES = "run int, n long, loss double, wrong long"
+
 
 class _Tree:
     """A tree over nodes 0 to ``span - 1``: the feature tested at each node (``width`` at unsplit ones) and leaf values."""
@@ -42,31 +45,20 @@ class _Tree:
             node = np.where(split, 2 * node + 1 + x[rows, feature], node)
 
 
-def _positions(spark: SparkSession, runs: list[list[_Tree]], base_margin: float, width: int):
-    """A function from active features to every run's margin before its last tree, and the node reached in that tree."""
-    shipped = spark.sparkContext.broadcast(runs)
-
-    @F.pandas_udf("struct<margins: array<double>, nodes: array<int>>")
-    def positions(active: pd.Series) -> pd.DataFrame:
-        x = active_rows(active, width)
-        margins = np.full((len(x), len(shipped.value)), base_margin)
-        nodes = np.zeros(margins.shape, dtype=np.int32)
-        for i, trees in enumerate(shipped.value):
-            for tree in trees[:-1]:
-                margins[:, i] += tree.leaf[tree.reached(x)]
-            nodes[:, i] = trees[-1].reached(x)
-        return pd.DataFrame({"margins": list(margins), "nodes": list(nodes)})
-
-    return positions
+def _margins(trees: list[_Tree], x: np.ndarray, base_margin: float) -> np.ndarray:
+    margin = np.full(len(x), base_margin)
+    for tree in trees:
+        margin += tree.leaf[tree.reached(x)]
+    return margin
 
 
-def _per_run(groups: DataFrame, positions) -> DataFrame:
-    """One row per group and run, with the run's margin and node."""
-    at = groups.withColumn("_at", positions("active"))
-    pairs = F.posexplode(F.arrays_zip(F.col("_at.margins").alias("margin"), F.col("_at.nodes").alias("node")))
-    return at.select("active", "fold", "n", "positives", pairs.alias("run", "_run")).select(
-        "active", "fold", "n", "positives", "run", "_run.margin", "_run.node"
-    )
+def _columns(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
+    """Active features as lines and as 0/1 rows with one more column that is all false, then fold, rows and positives."""
+    lines = active_lines(batch)
+    x = np.zeros((len(lines), width + 1), dtype=bool)
+    x[np.arange(len(lines))[:, None], np.where(lines < 0, width, lines)] = True
+    x[:, width] = False
+    return lines, x, *(batch.column(name).to_numpy() for name in ("fold", "n", "positives"))
 
 
 def cross_validate(
@@ -85,29 +77,40 @@ def cross_validate(
 
     first = settings[0]
     params = [s for s in settings for _ in range(folds)]
-    own_fold = F.col("run") % folds == F.col("fold")
+    width, base_margin = vocab.width, first.base_margin
     span = 2 ** (max(s.max_depth for s in settings) + 1)
     runs: list[list[_Tree]] = [[] for _ in params]
+
+    def level_sums(growing: dict[int, set[int]], may_split: set[int]) -> DataFrame:
+        shipped = spark.sparkContext.broadcast(runs)
+
+        def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+            for batch in batches:
+                lines, x, fold, n, positives = _columns(batch, width)
+                for run, nodes in growing.items():
+                    trees = shipped.value[run]
+                    rows = np.flatnonzero(fold != run % folds)
+                    node = trees[-1].reached(x[rows])
+                    counted = np.isin(node, list(nodes))
+                    rows, node = rows[counted], node[counted]
+                    p = 1.0 / (1.0 + np.exp(-_margins(trees[:-1], x[rows], base_margin)))
+                    features = lines[rows] if run in may_split else lines[rows, :1]
+                    yield partial_sums(run * span + node, features, n[rows] * p - positives[rows], n[rows] * p * (1.0 - p))
+
+        tasks = 1 + sum(map(len, growing.values())) * width // TASK_SUMS
+        return total_sums(groups.mapInArrow(lambda batches: merged(sums(batches)), PARTIAL_SUMS).repartition(tasks, "node"))
+
     for _ in range(first.rounds):
         for trees in runs:
-            trees.append(_Tree(span, vocab.width))
+            trees.append(_Tree(span, width))
         growing = {run: {0} for run in range(len(runs))}
         for depth in range(span.bit_length() - 1):
-            open_nodes = [run * span + node for run, nodes in growing.items() for node in nodes]
-            if not open_nodes:
+            growing = {run: nodes for run, nodes in growing.items() if nodes}
+            if not growing:
                 break
-            may_split = [run for run, s in enumerate(params) if depth < s.max_depth]
-            p = sigmoid(F.col("margin"))
-            level = (
-                _per_run(groups, _positions(spark, runs, first.base_margin, vocab.width))
-                .where(~own_fold)
-                .withColumn("node", F.col("run") * span + F.col("node"))
-                .where(F.col("node").isin(open_nodes))
-                .withColumns({"_g": F.col("n") * p - F.col("positives"), "_h": F.col("n") * p * (1 - p)})
-                .withColumn("active", F.when(F.col("run").isin(may_split), F.col("active")).otherwise(F.array().cast("array<int>")))
-            )
+            level = level_sums(growing, {run for run, s in enumerate(params) if depth < s.max_depth})
             growing = {run: set() for run in growing}
-            for r in best_splits(level_statistics(level), first).collect():
+            for r in best_splits(level, first).collect():
                 run, node = divmod(r["node"], span)
                 if r["feature"] is None:
                     runs[run][-1].leaf[node] = -params[run].eta * r["G"] / (r["H"] + first.reg_lambda)
@@ -115,13 +118,21 @@ def cross_validate(
                     runs[run][-1].feature[node] = r["feature"]
                     growing[run] |= {2 * node + 1, 2 * node + 2}
 
-    for trees in runs:  # an empty last tree makes the margins those after all rounds
-        trees.append(_Tree(1, vocab.width))
-    held_out = _per_run(groups, _positions(spark, runs, first.base_margin, vocab.width)).where(own_fold)
-    m, negatives = F.col("margin"), F.col("n") - F.col("positives")
-    loss = F.col("positives") * F.log1p(F.exp(-m)) + negatives * F.log1p(F.exp(m))
-    wrong = F.when(sigmoid(m) > 0.5, negatives).otherwise(F.col("positives"))
-    measured = held_out.groupBy(F.floor(F.col("run") / folds).alias("setting")).agg(
-        F.sum("n").alias("rows"), (F.sum(loss) / F.sum("n")).alias("logloss"), (F.sum(wrong) / F.sum("n")).alias("error_rate")
+    trained = spark.sparkContext.broadcast(runs)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, x, fold, n, positives = _columns(batch, width)
+            found = []
+            for run, trees in enumerate(trained.value):
+                own = fold == run % folds
+                m, yes, no = _margins(trees, x[own], base_margin), positives[own], (n - positives)[own]
+                loss = yes * np.log1p(np.exp(-m)) + no * np.log1p(np.exp(m))
+                found.append((run, int(n[own].sum()), float(loss.sum()), int(np.where(m > 0, no, yes).sum())))
+            run, rows, loss, wrong = zip(*found)
+            yield pa.record_batch([pa.array(run, pa.int32()), pa.array(rows), pa.array(loss), pa.array(wrong)], names=["run", "n", "loss", "wrong"])
+
+    measured = groups.mapInArrow(measure, MEASURES).groupBy(F.floor(F.col("run") / folds).alias("setting")).agg(
+        F.sum("n").alias("rows"), (F.sum("loss") / F.sum("n")).alias("logloss"), (F.sum("wrong") / F.sum("n")).alias("error_rate")
     )
     return [r.asDict() for r in sorted(measured.collect(), key=lambda r: r["setting"])]
