@@ -56,6 +56,13 @@ def _leaves(nodes: dict[int, Node], ruled_out: list[tuple[int, int, int]], found
     _leaves(nodes, ruled_out, found, 2 * n + 2)
 
 
+def leaf_nodes(nodes: dict[int, Node], n: int = 0) -> list[int]:
+    """The leaves below node ``n``, from the false side to the true side."""
+    if nodes[n].feature is None:
+        return [n]
+    return leaf_nodes(nodes, 2 * n + 1) + leaf_nodes(nodes, 2 * n + 2)
+
+
 class _Block:
     """Masks of some trees: ``masks[row_of[place]]`` holds the leaves that a tested feature leaves over, tree by tree."""
 
@@ -79,16 +86,19 @@ class _Block:
                 left[self.row_of[place_of[f]], t, first:last] = False
         self.masks = np.packbits(left, axis=2, bitorder="little").view("<u8")
 
-    def reached(self, active: np.ndarray) -> np.ndarray:
-        """The value of the leaf that each row reaches in each tree."""
+    def leaves(self, active: np.ndarray) -> np.ndarray:
+        """The number of the leaf that each row reaches in each tree, counted from the tree's false side."""
         rows = self.row_of[active]
         left = self.masks[rows[:, 0]]
         for j in range(1, rows.shape[1]):
             left &= self.masks[rows[:, j]]
         word = (left != 0).argmax(axis=2)
         bits = np.take_along_axis(left, word[:, :, None], axis=2)[:, :, 0]
-        leaf = 64 * word + np.bitwise_count((bits & (~bits + np.uint64(1))) - np.uint64(1))
-        return self.values[np.arange(len(self.values)), leaf]
+        return 64 * word + np.bitwise_count((bits & (~bits + np.uint64(1))) - np.uint64(1))
+
+    def reached(self, active: np.ndarray) -> np.ndarray:
+        """The value of the leaf that each row reaches in each tree."""
+        return self.values[np.arange(len(self.values)), self.leaves(active)]
 
 
 class LeafMasks:

@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sporecast.functions.scoring import feature_rows, reached_leaves, shippable, step
+from sporecast.functions.leaf_masks import BLOCK_ROWS, BLOCK_TREES, LeafMasks, active_places, leaf_nodes
+from sporecast.functions.scoring import feature_rows, shippable, step
 from sporecast.sources.model_store import TreeModel
 
 
@@ -31,25 +32,30 @@ class NodeTraffic:
 
 
 def _leaf_totals(spark: SparkSession, rows: DataFrame, model: TreeModel) -> DataFrame:
-    shipped = spark.sparkContext.broadcast(shippable(model))
+    """``tree, leaf, n, h``: rows and hessians per reached leaf, leaves counted from the tree's false side."""
+    shipped = spark.sparkContext.broadcast(LeafMasks(model))
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         m = shipped.value
-        count, hessian = np.zeros(len(m["feature"]), dtype=np.int64), np.zeros(len(m["feature"]))
+        count = [np.zeros(block.values.shape, dtype=np.int64) for block in m.blocks]
+        hessian = [np.zeros(block.values.shape) for block in m.blocks]
         for values in batches:
-            x = feature_rows(values, m)
-            margin = np.full(len(x), m["base"])
-            for (root, _), node in zip(m["trees"], reached_leaves(x, m)):
-                p = 1.0 / (1.0 + np.exp(-margin))
-                here = np.bincount(node - root)
-                count[root : root + len(here)] += here
-                hessian[root : root + len(here)] += np.bincount(node - root, weights=p * (1.0 - p))
-                margin += m["leaf"][node]
-        place = np.flatnonzero(count)
-        yield pd.DataFrame({"place": place, "n": count[place], "h": hessian[place]})
-
-    parts = rows.select(*model.vocabulary.columns).mapInPandas(add_up, "place long, n long, h double")
-    return parts.groupBy("place").agg(F.sum("n").alias("n"), F.sum("h").alias("h"))
+            active = active_places(values, m.lookups)
+            for first in range(0, len(active), BLOCK_ROWS):
+                part = active[first : first + BLOCK_ROWS]
+                margin = np.full(len(part), m.base)
+                for block, n, h in zip(m.blocks, count, hessian):
+                    for tree, leaf in enumerate(np.ascontiguousarray(block.leaves(part).T).astype(np.int64)):
+                        p = 1.0 / (1.0 + np.exp(-margin))
+                        n[tree] += np.bincount(leaf, minlength=n.shape[1])
+                        h[tree] += np.bincount(leaf, weights=p * (1.0 - p), minlength=n.shape[1])
+                        margin += block.values[tree, leaf]
+        for i, (n, h) in enumerate(zip(count, hessian)):
+            tree, leaf = np.nonzero(n)
+            yield pd.DataFrame({"tree": i * BLOCK_TREES + tree, "leaf": leaf, "n": n[tree, leaf], "h": h[tree, leaf]})
+
+    parts = rows.select(*model.vocabulary.columns).mapInPandas(add_up, "tree long, leaf long, n long, h double")
+    return parts.groupBy("tree", "leaf").agg(F.sum("n").alias("n"), F.sum("h").alias("h"))
 
 
 def node_traffic(spark: SparkSession, rows: DataFrame, model: TreeModel) -> NodeTraffic:
@@ -57,9 +63,10 @@ def node_traffic(spark: SparkSession, rows: DataFrame, model: TreeModel) -> Node
     nodes = model.nodes_rows()
     place = {(tree, node): i for i, (tree, node, *_) in enumerate(nodes)}
     sums = np.zeros((len(nodes), 3))
+    leaves = [leaf_nodes(tree) for tree in model.trees]
     for r in _leaf_totals(spark, rows, model).collect():
-        tree, node = nodes[r["place"]][:2]
-        sums[r["place"]] = r["n"], r["h"], r["n"] * model.trees[tree][node].score
+        tree, node = r["tree"], leaves[r["tree"]][r["leaf"]]
+        sums[place[tree, node]] = r["n"], r["h"], r["n"] * model.trees[tree][node].score
     for (tree, node), i in sorted(place.items(), reverse=True):
         if node:
             sums[place[tree, (node - 1) // 2]] += sums[i]

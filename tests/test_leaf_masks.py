@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from sporecast.functions.leaf_masks import LeafMasks, active_places
+from sporecast.functions.leaf_masks import LeafMasks, active_places, leaf_nodes
 from sporecast.sources.model_store import Node, TreeModel, Vocabulary
 
 
@@ -44,3 +44,15 @@ def test_memory_follows_the_model_and_not_the_vocabulary():
     masks = LeafMasks(TreeModel(wide, ({0: Node(150_000, None), 1: Node(None, 1.0), 2: Node(None, 2.0)},)))
     assert sum(b.masks.nbytes + b.row_of.nbytes for b in masks.blocks) < 100
     assert masks.margins(masks.places(np.array([0, 0, 2]), np.array([3, 150_000, 7]), 3)).tolist() == [2.0, 1.0, 1.0]
+
+
+def test_leaf_numbers_name_the_reached_nodes():
+    rng = random.Random(5)
+    model = TreeModel(Vocabulary(("a",), {"a": ("x", "y")}), tuple(random_tree(rng, 5, [0, 1]) for _ in range(9)), {})
+    (block,) = LeafMasks(model).blocks
+    for place, leaves in zip((-1, 0, 1), block.leaves(np.array([[-1], [0], [1]]))):
+        for nodes, leaf in zip(model.trees, leaves):
+            n = 0
+            while nodes[n].feature is not None:
+                n = 2 * n + 1 + (nodes[n].feature == place)
+            assert leaf_nodes(nodes)[int(leaf)] == n
