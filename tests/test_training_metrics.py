@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from brute import pairwise_auc
-from sporecast.operators import boosting, gradient_sums, metrics
+from sporecast.operators import boosting, gradient_sums, metrics, training_blocks
 from sporecast.operators.boosting import BoostingParams, root_split_table, train
 from sporecast.sources.model_store import Vocabulary, read_model_folder, save_model
 from sporecast.session import work_path
@@ -240,3 +240,20 @@ def test_a_tree_level_repeats_no_row_for_its_features(spark, training):
     level = gradient_sums.tree_statistics(spark.read.parquet(path), {0: 5}, [1], 1)
     assert "Generate" not in level._jdf.queryExecution().executedPlan().toString()
     assert {r["node"] for r in level.collect()} == {1}
+
+
+def test_blocks_hold_the_grouped_rows(spark, training):
+    _, df, vocab = training
+    groups = boosting.grouped_rows(df, vocab).selectExpr("*", "n * 0.5D AS margin")
+    starts = training_blocks.feature_starts(vocab)
+    blocks = training_blocks.to_blocks(groups, starts)
+    assert blocks.count() < groups.count()
+    assert sorted(map(tuple, training_blocks.rows_of_blocks(blocks, starts).collect())) == sorted(map(tuple, groups.collect()))
+
+
+def test_trees_do_not_depend_on_where_sums_are_kept(spark, training, monkeypatch):
+    _, df, vocab = training
+    params = BoostingParams(rounds=2, max_depth=3)
+    trees = train(spark, df, vocab, params).trees
+    monkeypatch.setattr(boosting, "NODE_SUMS", 0)
+    assert train(spark, df, vocab, params).trees == trees
