@@ -25,7 +25,7 @@ from sporecast.plans.common import (
     table,
 )
 from sporecast.session import work_path
-from sporecast.sources.upload_csv import data_lines, field, lines_of_files
+from sporecast.sources.upload_csv import data_lines, lines_of_files, text_fields
 
 
 def readme_predict_query(spark: SparkSession, folder: str, model_id: int = 1, scorer: str = "inline") -> DataFrame:
@@ -231,9 +231,9 @@ def score_csv_files_sql(
     """
     output = output or work_path(spark, "csv-predictions")
     model = stored_model(spark, model_folder, model_id)
-    lines = data_lines(lines_of_files(spark, csv_path, work_path(spark, "csv-lines"))).where("n_fields = n_header")
+    lines = data_lines(lines_of_files(spark, csv_path, work_path(spark, "csv-lines")))
     names = ("specimen_id", *model.vocabulary.columns)
-    category_view(lines.select("file_name", *[field(n).alias(n) for n in names]), model.vocabulary, "uploads")
+    category_view(text_fields(lines, names, ["file_name"]), model.vocabulary, "uploads")
     register_model_functions(spark, model)
     scored = spark.sql(_sql_scoring_query(model, "uploads", ["file_name", "specimen_id"], "prediction"))
     as_written = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}

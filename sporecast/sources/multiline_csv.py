@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sporecast.sources.upload_csv import field, split_fields, unquote
+from sporecast.sources.upload_csv import named_values, split_fields, unquote, with_places
 
 
 def _joined(order: str, value: str) -> Column:
@@ -81,4 +81,5 @@ def read_multiline_csv(spark: SparkSession, path: str, columns: Sequence[str], s
     fields = found.select("file", first.alias("first"), text.alias("text")).where("first or text <> ''")
     fields = fields.select("file", "first", F.transform(split_fields(F.col("text")), unquote).alias("fields"))
     headers = fields.where("first").select("file", F.col("fields").alias("header"))
-    return fields.where("not first").join(headers, "file").select(*[field(name).alias(name) for name in columns])
+    found = with_places(fields.where("not first").join(headers, "file"), columns)
+    return found.select(*[value.alias(name) for name, value in named_values(columns).items()])
