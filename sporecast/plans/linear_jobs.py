@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sporecast.columns import FEATURE_COLUMNS
+from sporecast.operators.logistic import fit_logistic
 from sporecast.operators.sparse_matrix import write_sparse_matrix
 from sporecast.operators.vocabulary import fit_vocabulary
 from sporecast.plans.common import table
@@ -21,7 +20,8 @@ def odds_ratios(rows: DataFrame, columns, penalty: float, path: str) -> DataFram
 
     Logistic regression on 0/1 features with ``penalty`` times the sum of the squared
     weights. ``rows`` hold the columns and ``label``; intermediate tables go under
-    ``path``. Only one number per feature reaches the driver.
+    ``path``. The column with most keys may have any number of them; the keys of all
+    others together should stay in the thousands, as sums over their pairs reach the driver.
     """
     rows.select(*columns, "label").write.parquet(f"{path}/rows")
     rows = rows.sparkSession.read.parquet(f"{path}/rows")
@@ -30,13 +30,11 @@ def odds_ratios(rows: DataFrame, columns, penalty: float, path: str) -> DataFram
     fit_vocabulary(rows, columns).write.parquet(f"{path}/vocabulary")
     vocabulary = rows.sparkSession.read.parquet(f"{path}/vocabulary")
     matrix = write_sparse_matrix(rows, vocabulary, columns, ["label"], f"{path}/matrix")
-    # MLlib penalises half the sum of squares.
-    fitted = LogisticRegression(regParam=2 * penalty, standardization=False, maxIter=1000, tol=1e-13).fit(matrix)
-    weights = fitted.coefficients.toArray()
-    found = pd.DataFrame({"feature": np.arange(len(weights), dtype=np.int32), "odds_ratio": np.exp(weights)})
-    ratios = rows.sparkSession.createDataFrame(found, "feature int, odds_ratio double")
-    return vocabulary.join(ratios, "feature").select(
-        "column_name", "key", "odds_ratio", F.lit(float(np.exp(fitted.intercept))).alias("base_odds")
+    firsts = vocabulary.groupBy("column_pos").agg(F.min("feature")).orderBy("column_pos").collect()
+    starts = np.array([*(r[1] for r in firsts), vocabulary.count()])
+    weights, intercept = fit_logistic(matrix, starts, penalty, f"{path}/blocks")
+    return vocabulary.join(weights, "feature").select(
+        "column_name", "key", F.exp("weight").alias("odds_ratio"), F.lit(float(np.exp(intercept))).alias("base_odds")
     )
 
 
