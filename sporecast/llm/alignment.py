@@ -8,6 +8,10 @@ end, each candidate by bisection in the other tokenizer's ends, and then splits
 there in two; an interval without a common end is a group. All intervals of a
 slice of texts take each step together.
 
+Neither tokenizer has tokens that reach from a character into a space behind it.
+Texts are therefore cut there, and each distinct segment of a slice of texts is
+encoded and grouped once.
+
 A token of one tokenizer is linked with every token of the other that shares a
 byte with it. Over the whole corpus, a pair of ids counts the texts that link it, and
 the pair with the highest count is an id's best translation. Counts of the most
@@ -28,6 +32,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +49,8 @@ from sporecast.sources.tables import read_table
 
 WIDESPREAD = 1 << 18
 BATCH_TOKENS = 1 << 18
-BATCH_ROWS = 1000
+TEXT_ROWS = 1000
+TOKEN_ROWS = 250
 SPACE = "▁"
 #: How byte-level BPE vocabularies of this kind split a text before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -93,7 +99,9 @@ class TokenPair:
         # Ids are numbered in merge order, which makes them the ranks that the encoder asks for.
         ranks = {entry: i for i, entry in entries.items()}
         self.first = tiktoken.Encoding("byte_level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.second_bytes = Spelling([self._piece_bytes(i) for i in range(self.second.get_piece_size())])
+        pieces = range(self.second.get_piece_size())
+        self.second_bytes = Spelling([self._piece_bytes(i) for i in pieces])
+        self.cut_at_spaces = not any(SPACE in self.second.id_to_piece(i).lstrip(SPACE) for i in pieces)
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.second.id_to_piece(i)
@@ -107,8 +115,9 @@ def token_pair(files: TokenizerFiles) -> TokenPair:
     return TokenPair(files)
 
 
-def _flat(encoded: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    return np.concatenate([np.zeros(0, np.int64), *encoded]).astype(np.int64), np.array([len(ids) for ids in encoded], np.int64)
+def _flat(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
+    return np.fromiter(chain.from_iterable(encoded), np.int64, int(counts.sum())), counts
 
 
 def _ends(sizes: np.ndarray) -> np.ndarray:
@@ -180,24 +189,58 @@ def group_sizes(a_sizes: np.ndarray, a_counts: np.ndarray, b_sizes: np.ndarray,
 TOKEN_COLUMNS = ("a_ids", "b_ids", "a_per_group", "b_per_group")
 
 
-def align_texts(texts: list[str | None], lengths: np.ndarray, raw: np.ndarray, pair: TokenPair) -> list[pa.Array]:
+def segment_starts(data: np.ndarray, row_from: np.ndarray) -> np.ndarray:
+    """Where the segments of texts begin: at each text, and at each space right behind a character that is no white space.
+
+    ``row_from`` holds the bounds of the texts in ``data``. A text's last byte begins no
+    segment, as the piece tokenizer has no tokens for a space alone.
+    """
+    space = np.flatnonzero(data == 0x20)
+    last, second, third = data[space - 1], data[space - 2], data[space - 3]
+    # Wide white space begins with these bytes; other characters that do are not told apart from it.
+    wide = (third == 0xE1) & (second == 0x9A) | (third == 0xE2) & (second <= 0x81) | (third == 0xE3) & (second == 0x80)
+    begins = np.zeros(len(data), bool)
+    begins[space] = (last > 0x20) & ((last < 0x80) | ~((second == 0xC2) | wide))
+    begins[row_from[1:] - 1] = False
+    begins[row_from[:-1]] = True
+    return np.flatnonzero(begins)
+
+
+def align_segments(segments: pa.Array, pair: TokenPair) -> tuple[list[pa.Array], np.ndarray]:
+    """The columns ``TOKEN_COLUMNS`` of texts that begin with a space, and which texts both tokenizers reproduce."""
+    texts = segments.to_pylist()
+    at, raw = text_buffers(segments)
+    lengths, raw = np.diff(at), raw[at[0] : at[-1]]
+    a, a_counts = _flat([pair.first.encode_ordinary(t) for t in texts])
+    b, b_counts = _flat(pair.second.encode([t[1:] for t in texts], num_threads=1) if texts else [])
+    good = _same_bytes(pair.first_bytes.join(a), a, a_counts, pair.first_bytes, raw, lengths)
+    good &= _same_bytes(pair.second_bytes.join(b), b, b_counts, pair.second_bytes, raw, lengths)
+    a, b = a[np.repeat(good, a_counts)], b[np.repeat(good, b_counts)]
+    a_counts, b_counts = a_counts * good, b_counts * good
+    a_group, b_group, groups = group_sizes(pair.first_bytes.size[a], a_counts, pair.second_bytes.size[b], b_counts)
+    columns = (a, a_counts), (b, b_counts), (a_group, groups), (b_group, groups)
+    return [lists(values.astype(np.int32), n) for values, n in columns], good
+
+
+def align_texts(lengths: np.ndarray, raw: np.ndarray, pair: TokenPair) -> list[pa.Array]:
     """The columns ``TOKEN_COLUMNS`` of texts whose UTF-8 bytes are ``raw``, of the given lengths."""
     filled = np.flatnonzero(lengths > 0)
-    chosen = [texts[i] for i in filled]
     spaced = np.insert(raw, (np.cumsum(lengths) - lengths)[filled], 0x20)
-    a, a_counts = _flat([pair.first.encode_to_numpy(f" {t}", disallowed_special=()) for t in chosen])
-    b, b_counts = _flat([np.array(pair.second.encode(t), np.int64) for t in chosen])
-    own = lengths[filled] + 1
-    good = _same_bytes(pair.first_bytes.join(a), a, a_counts, pair.first_bytes, spaced, own)
-    good &= _same_bytes(pair.second_bytes.join(b), b, b_counts, pair.second_bytes, spaced, own)
-    a, b = a[np.repeat(good, a_counts)], b[np.repeat(good, b_counts)]
-    counts = np.zeros((2, len(texts)), np.int64)
-    counts[:, filled[good]] = a_counts[good], b_counts[good]
-    a_group, b_group, groups = group_sizes(pair.first_bytes.size[a], counts[0], pair.second_bytes.size[b], counts[1])
-    return [
-        lists(values.astype(np.int32), n)
-        for values, n in ((a, counts[0]), (b, counts[1]), (a_group, groups), (b_group, groups))
-    ]
+    row_from = np.r_[0, np.cumsum(lengths[filled] + 1)]
+    starts = segment_starts(spaced, row_from) if pair.cut_at_spaces else row_from[:-1]
+    offsets = np.r_[starts, len(spaced)].astype(np.int64)
+    segments = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(spaced)).dictionary_encode()
+    columns, good = align_segments(segments.dictionary, pair)
+    distinct = segments.indices.to_numpy()
+    row_segments = np.searchsorted(starts, row_from)
+    counts = np.diff(row_segments)
+    whole = np.logical_and.reduceat(good[distinct], row_segments[:-1]) if len(filled) else np.zeros(0, bool)
+    chosen = pa.array(distinct[np.repeat(whole, counts)])
+    per_text = np.zeros(len(lengths) + 1, np.int64)
+    per_text[filled + 1] = counts * whole
+    until = pa.array(np.cumsum(per_text))
+    taken = [column.take(chosen) for column in columns]
+    return [pa.ListArray.from_arrays(column.offsets.take(until), column.values) for column in taken]
 
 
 def align_documents(documents: DataFrame, files: TokenizerFiles) -> DataFrame:
@@ -208,7 +251,7 @@ def align_documents(documents: DataFrame, files: TokenizerFiles) -> DataFrame:
         pair = token_pair(shared.value)
         at, raw = text_buffers(column)
         parts = [
-            align_texts(column.slice(i, j - i).to_pylist(), np.diff(at[i : j + 1]), raw[at[i] : at[j]], pair)
+            align_texts(np.diff(at[i : j + 1]), raw[at[i] : at[j]], pair)
             for i, j in row_slices(at)
         ]
         return {name: pa.concat_arrays(found) for name, found in zip(TOKEN_COLUMNS, zip(*parts))}
@@ -236,8 +279,12 @@ def linked_tokens(a: np.ndarray, a_counts: np.ndarray, b: np.ndarray, b_counts:
     Each stretch between neighbouring ends, of either tokenizer, is what two linked tokens share.
     """
     a_ends, b_ends = _ends(pair.first_bytes.size[a]), _ends(pair.second_bytes.size[b])
-    ends = np.union1d(a_ends, b_ends)
-    pairs = a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)]
+    ending = np.zeros(int(a_ends[-1]) + 1 if len(a) else 0, np.uint8)
+    ending[a_ends] = 1
+    ending[b_ends] |= 2
+    ends = np.flatnonzero(ending)
+    a_done, b_done = ending[ends] & 1, ending[ends] >> 1
+    pairs = a[np.cumsum(a_done, dtype=np.int64) - a_done] << 32 | b[np.cumsum(b_done, dtype=np.int64) - b_done]
     text_ends = np.r_[0, a_ends][np.cumsum(a_counts)]
     return pairs, np.diff(np.r_[0, np.searchsorted(ends, text_ends, side="right")])
 
@@ -246,11 +293,14 @@ def _distinct_links(batch: pa.RecordBatch, pair: TokenPair) -> tuple[np.ndarray,
     """The distinct links of each text: text, pair, how often; and the number of links of each text."""
     (a, a_counts), (b, b_counts) = _values(batch.column("a_ids")), _values(batch.column("b_ids"))
     pairs, n_links = linked_tokens(a, a_counts, b, b_counts, pair)
-    text = np.repeat(np.arange(len(batch)), n_links)
-    order = np.lexsort((pairs, text))
-    text, pairs = text[order], pairs[order]
-    new = np.flatnonzero(np.r_[True, (pairs[1:] != pairs[:-1]) | (text[1:] != text[:-1])][: len(pairs)])
-    return text[new], pairs[new], np.diff(np.r_[new, len(pairs)]), n_links
+    # Text and both ids share one number, which sorts much faster than several columns.
+    b_bits = len(pair.second_bytes.size).bit_length()
+    bits = len(pair.first_bytes.size).bit_length() + b_bits
+    links = np.sort(np.repeat(np.arange(len(batch)) << bits, n_links) | pairs >> 32 << b_bits | pairs & 0xFFFFFFFF)
+    new = np.flatnonzero(np.r_[True, links[1:] != links[:-1]][: len(links)])
+    found = links[new]
+    ids = found & (1 << bits) - 1
+    return found >> bits, ids >> b_bits << 32 | ids & (1 << b_bits) - 1, np.diff(np.r_[new, len(links)]), n_links
 
 
 def pair_counts(aligned: DataFrame, files: TokenizerFiles) -> DataFrame:
@@ -282,36 +332,27 @@ def widespread_pairs(counts: DataFrame, limit: int = WIDESPREAD) -> DataFrame:
 
 
 @cache
-def _decimals(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers below ``2**bits`` as rows of digits, with room for a separator, and how many digits each has."""
-    written = np.array([b"%d" % i for i in range(1 << bits)], dtype="S12").view(np.uint8).reshape(-1, 12)
-    return written, (written > 0).sum(axis=1)
-
-
-def _group_text(ids: np.ndarray, ends_group: np.ndarray, separator: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids as decimal digits, each with a comma behind it, or with ``separator`` at the end of its group."""
-    written, sizes = _decimals(int(ids.max(initial=0)).bit_length())
-    digits, size = written[ids], sizes[ids]
-    digits[np.arange(len(ids)), size] = np.where(ends_group, separator, ord(","))
-    return digits, size + 1
+def _decimals(bits: int) -> pa.Array:
+    """The numbers below ``2**bits`` in digits, with a comma behind each; then all with a bar, and all with a semicolon."""
+    return pa.array([f"{i}{separator}" for separator in ",|;" for i in range(1 << bits)], pa.large_string())
 
 
 def group_digests(batch: pa.RecordBatch) -> list[str]:
     """Per text, the SHA-256 of its groups written as ``a1,a2|b1;a3|b2,b3``; an empty string without tokens."""
-    (a, a_counts), (b, _) = _values(batch.column("a_ids")), _values(batch.column("b_ids"))
-    (a_group, groups), (b_group, _) = _values(batch.column("a_per_group")), _values(batch.column("b_per_group"))
-    written = []
-    for ids, per_group, separator in ((a, a_group, ord("|")), (b, b_group, ord(";"))):
-        last = np.zeros(len(ids), bool)
-        last[np.cumsum(per_group) - 1] = True
-        written.append(_group_text(ids, last, separator))
-    group = np.r_[np.repeat(np.arange(len(a_group)), a_group) * 2, np.repeat(np.arange(len(b_group)), b_group) * 2 + 1]
-    order = np.argsort(group, kind="stable")
-    digits, size = np.concatenate([w[0] for w in written])[order], np.concatenate([w[1] for w in written])[order]
-    text = digits[digits > 0].tobytes()
-    tokens = a_counts + np.diff(batch.column("b_ids").offsets.to_numpy())
-    until = np.r_[0, np.cumsum(size)][np.cumsum(tokens)].tolist()
-    return [hashlib.sha256(text[i : j - 1]).hexdigest() if j > i else "" for i, j in zip([0, *until], until)]
+    (a, a_counts), (b, b_counts) = _values(batch.column("a_ids")), _values(batch.column("b_ids"))
+    (a_group, _), (b_group, _) = _values(batch.column("a_per_group")), _values(batch.column("b_per_group"))
+    bits = int(max(a.max(initial=0), b.max(initial=0))).bit_length()
+    a_until, b_until = np.cumsum(a_group), np.cumsum(b_group)
+    token = np.zeros(len(a) + len(b), np.int64)
+    # A group's first tokens stand behind the second tokens of earlier groups, its second tokens behind its first ones.
+    a_place = np.arange(len(a)) + np.repeat(b_until - b_group, a_group)
+    b_place = np.arange(len(b)) + np.repeat(a_until, b_group)
+    token[a_place], token[b_place] = a, b
+    token[a_place[a_until - 1]] += 1 << bits
+    token[b_place[b_until - 1]] += 2 << bits
+    at, text = text_buffers(_decimals(bits).take(pa.array(token)))
+    until = at[np.r_[0, np.cumsum(a_counts + b_counts)]].tolist()
+    return [hashlib.sha256(text[i : j - 1]).hexdigest() if j > i else "" for i, j in zip(until, until[1:])]
 
 
 def describe_links(aligned: DataFrame, widespread: DataFrame, files: TokenizerFiles) -> DataFrame:
@@ -353,23 +394,32 @@ def describe_links(aligned: DataFrame, widespread: DataFrame, files: TokenizerFi
 
 
 @contextmanager
-def short_batches(spark: SparkSession, rows: int = BATCH_ROWS) -> Iterator[None]:
-    """Send ``rows`` rows at a time to Python for the jobs run inside, as token lists take several times a text's memory."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, str(rows))
+def short_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Read ``TOKEN_ROWS`` rows at a time from Parquet and send ``rows`` to Python in the jobs run inside.
+
+    Token lists take several times a text's memory, and Spark's batches hold thousands of rows.
+    """
+    wanted = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": rows,
+        "spark.sql.parquet.columnarReaderBatchSize": TOKEN_ROWS,
+    }
+    before = {name: spark.conf.get(name) for name in wanted}
     try:
+        for name, value in wanted.items():
+            spark.conf.set(name, str(value))
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def link_report(spark: SparkSession, documents: DataFrame, files: TokenizerFiles, widespread: int = WIDESPREAD) -> DataFrame:
     """Per row of (doc_id, text): how its tokens align, and how common its links are in the whole table."""
     path = work_path(spark, "alignment")
     ids = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    with short_batches(spark):
+    with short_batches(spark, TEXT_ROWS):
         align_documents(ids, files).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/aligned")
+    with short_batches(spark, TOKEN_ROWS):
         aligned = spark.read.parquet(f"{path}/aligned")
         pair_counts(aligned, files).write.parquet(f"{path}/pairs")
         counts = spark.read.parquet(f"{path}/pairs")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from sporecast.llm import alignment
 from sporecast.llm.alignment import common_ends, link_report, token_pair, tokenizer_files
 
 TEXTS = {
@@ -73,6 +74,29 @@ def test_report_equals_a_merge_of_both_token_lists(spark, widespread):
     assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, merged(rows)))
 
 
+def test_texts_are_cut_only_where_tokens_end():
+    pair = token_pair(tokenizer_files())
+    spaces = [" ", "  ", "\n", "\t ", "\u00a0", "\u2003", "\u3000", "\x85"]
+    texts = [f"a{first}b{second} c{last}" for first in spaces for second in spaces for last in ["", *spaces]]
+    raw = [np.frombuffer(t.encode(), np.uint8) for t in texts]
+    a, b, *_ = alignment.align_texts(np.array([len(r) for r in raw]), np.concatenate(raw), pair)
+    assert a.to_pylist() == [pair.first.encode_ordinary(f" {t}") for t in texts]
+    assert b.to_pylist() == [pair.second.encode(t) for t in texts]
+
+
+def test_token_lists_are_read_in_short_batches(spark, monkeypatch):
+    setting = "spark.sql.parquet.columnarReaderBatchSize"
+    before, during, describe = spark.conf.get(setting), [], alignment.describe_links
+
+    def noting(*arguments):
+        during.append(int(spark.conf.get(setting)))
+        return describe(*arguments)
+
+    monkeypatch.setattr(alignment, "describe_links", noting)
+    link_report(spark, spark.createDataFrame([(1, "spores")], "doc_id long, text string"), tokenizer_files())
+    assert during == [alignment.TOKEN_ROWS] and spark.conf.get(setting) == before
+
+
 def test_empty_table_gives_no_rows(spark):
     assert link_report(spark, spark.createDataFrame([], "doc_id long, text string"), tokenizer_files()).count() == 0
 
