score_specimens_sql: score records where they are read, shuffle only predictions

Symptom: score_specimens_sql shuffled the texts of all 21 category columns to choose each specimen's latest record, then built one-hot lists for every row.
Evidence: over 0.07 GB of input 186 MB were shuffled; casts between list types kept Spark from reducing the lists to the tests that the trees make, which took 3133 CPU seconds a GB.
Fix: the job's SQL functions take the exact types of category views, so the lists fold away, and records are scored before the latest ones are chosen, so that only id, time and prediction are shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3181 -> 229 s, shuffle 1.85 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.24 GB, longest task 101 -> 7 s, peak JVM execution memory of a task 503 -> 101 MB; at 6 GB of input CPU 16861 -> 504 s, shuffle 10.93 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.55 GB, longest task 95 -> 11 s, peak JVM execution memory of a task 738 -> 302 MB; with hot keys, at 1 GB of input CPU 2961 -> 199 s, shuffle 1.85 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.24 GB, longest task 96 -> 5 s, peak JVM execution memory of a task 503 -> 101 MB.

@@ -40,6 +40,10 @@ from sporecast.sources.model_store import TreeModel, Vocabulary
 
 ONEHOT_TYPE = "ARRAY<STRUCT<key: STRING, value: BOOLEAN>>"
 CATEGORY_TYPE = f"STRUCT<value: STRING, onehot: {ONEHOT_TYPE}>"
+# The same as category views hold them. Functions that take these types need no casts, which
+# would keep Spark from reducing the lists to the category tests that a query uses.
+VIEW_ONEHOT_TYPE = "ARRAY<STRUCT<key: STRING NOT NULL, value: BOOLEAN NOT NULL>>"
+VIEW_CATEGORY_TYPE = f"STRUCT<value: STRING, onehot: {VIEW_ONEHOT_TYPE} NOT NULL>"
 
 
 def sql_string(text: str) -> str:
@@ -57,18 +61,22 @@ def sql_identifier(name: str) -> str:
 def category_view(df: DataFrame, vocab: Vocabulary, name: str) -> None:
     """Register ``df`` as a view whose category columns carry their OneHot lists."""
     lists = {
-        c: F.struct(F.col(c).alias("value"), onehot(c, vocab.keys[c]).cast(ONEHOT_TYPE).alias("onehot"))
+        c: F.struct(F.col(c).alias("value"), onehot(c, vocab.keys[c]).cast(VIEW_ONEHOT_TYPE).alias("onehot"))
         for c in vocab.columns
         if c in df.columns
     }
     df.withColumns(lists).createOrReplaceTempView(name)
 
 
-def register_onehot(spark: SparkSession) -> None:
-    """Register ``onehot`` and ``onehot_strict`` for the columns of category views."""
+def register_onehot(spark: SparkSession, views_only: bool = False) -> None:
+    """Register ``onehot`` and ``onehot_strict`` for the columns of category views.
+
+    With ``views_only``, ``onehot`` does not take such columns once they have been stored in a table.
+    """
+    category, returned = (VIEW_CATEGORY_TYPE, VIEW_ONEHOT_TYPE) if views_only else (CATEGORY_TYPE, ONEHOT_TYPE)
     spark.sql(
-        f"""CREATE OR REPLACE TEMPORARY FUNCTION onehot(category {CATEGORY_TYPE})
-        RETURNS {ONEHOT_TYPE}
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION onehot(category {category})
+        RETURNS {returned}
         RETURN category.onehot"""
     )
     spark.sql(
@@ -94,10 +102,14 @@ def _tree_sql(nodes, arg_of, n: int = 0) -> str:
 
 
 def register_model_functions(
-    spark: SparkSession, model: TreeModel, name: str = "predict", scorer: str = "batched"
+    spark: SparkSession, model: TreeModel, name: str = "predict", scorer: str = "batched", views_only: bool = False
 ) -> None:
-    """Register ``onehot``, ``onehot_strict`` and, under ``name``, the scoring function of one loaded model."""
-    register_onehot(spark)
+    """Register ``onehot``, ``onehot_strict`` and, under ``name``, the scoring function of one loaded model.
+
+    With ``views_only`` they take columns of category views and no lists stored in tables. Spark
+    then builds no lists: it tests the categories themselves and reads only the columns that the trees test.
+    """
+    register_onehot(spark, views_only)
     vocab = model.vocabulary
     params = [sql_identifier(f"a{i}") for i in range(len(vocab.columns))]
     if scorer == "inline":
@@ -116,7 +128,7 @@ def register_model_functions(
     checks = " AND ".join(
         f"coalesce({p}.key = {_keys_array(vocab.keys[c])}, false)" for p, c in zip(params, vocab.columns)
     )
-    signature = ", ".join(f"{p} {ONEHOT_TYPE}" for p in params)
+    signature = ", ".join(f"{p} {VIEW_ONEHOT_TYPE if views_only else ONEHOT_TYPE}" for p in params)
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION {sql_identifier(name)}({signature})
         RETURNS FLOAT

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sporecast.functions import scoring
 from sporecast.functions.onehot import invalid_count
 from sporecast.functions.sql import category_view, register_model_functions, register_table_scorer, sql_identifier
+from sporecast.operators.current import current_specimens
 from sporecast.plans.common import (
     current,
     distinct_obs,
@@ -191,11 +192,17 @@ def _sql_scoring_query(model, source: str, keep: list[str], pred: str) -> str:
 
 
 def score_specimens_sql(spark: SparkSession, folder: str, model_id: int = 2, scorer: str = "inline") -> DataFrame:
-    """Score every current specimen through the SQL ``onehot`` and ``predict`` functions."""
+    """Score every current specimen through the SQL ``onehot`` and ``predict`` functions.
+
+    A prediction depends on its own row only. All records are therefore scored where they
+    are read, and choosing the current ones shuffles predictions instead of category texts.
+    """
     model = stored_model(spark, folder, model_id)
-    register_model_functions(spark, model, scorer=scorer)
-    category_view(current(spark, folder), model.vocabulary, "current_specimens")
-    return spark.sql(_sql_scoring_query(model, "current_specimens", ["specimen_id"], "prediction"))
+    register_model_functions(spark, model, scorer=scorer, views_only=True)
+    category_view(table(spark, folder, "specimens"), model.vocabulary, "specimen_records")
+    keep = ["specimen_id", "recorded_at"]
+    scored = spark.sql(_sql_scoring_query(model, "specimen_records", keep, "prediction"))
+    return current_specimens(scored).select("specimen_id", "prediction")
 
 
 def predict_sql(spark: SparkSession, folder: str, model_id: int = 2, scorer: str = "inline") -> DataFrame:
