@@ -238,7 +238,7 @@ def score_csv_files_sql(
     """
     output = output or work_path(spark, "csv-predictions")
     model = stored_model(spark, model_folder, model_id)
-    lines = data_lines(lines_of_files(spark, csv_path, work_path(spark, "csv-lines")))
+    lines = data_lines(lines_of_files(spark, csv_path, work_path(spark, "csv-lines")), by_hash=True)
     names = ("specimen_id", *model.vocabulary.columns)
     category_view(text_fields(lines, names, ["file_name"]), model.vocabulary, "uploads")
     register_model_functions(spark, model)
